@@ -35,9 +35,12 @@ def _bucket(time: str, bucket_minutes: int) -> Column:
     return F.floor(epoch_micros(F.col(time)) / F.lit(bucket_minutes * 60_000_000))
 
 
-def with_positions(df: DataFrame, key: str = "line", time: str = "timestamp", bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+def with_positions(
+    df: DataFrame, key: str = "line", time: str = "timestamp", bucket_minutes: int = DEFAULT_BUCKET_MINUTES, with_length: bool = False
+) -> DataFrame:
     """Add ``_pos`` (0-based row position within the series, in time order) and
-    ``_prev_time`` (time of the series' previous row, NULL for its first row).
+    ``_prev_time`` (time of the series' previous row, NULL for its first row);
+    with ``with_length`` also ``_len``, the series' row count.
 
     (key, time) must be unique.  Work per task is bounded by one series'
     rows in one time bucket.
@@ -50,12 +53,14 @@ def with_positions(df: DataFrame, key: str = "line", time: str = "timestamp", bu
         "_bucket",
         F.coalesce(F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_bmax").over(wk).alias("_prev_bucket_max"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("_len"),
     )
     wb = Window.partitionBy(key, "_bucket").orderBy(time)
     out = b.join(offsets, [key, "_bucket"]).select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.row_number().over(wb) - 1).alias(POS),
         F.coalesce(F.lag(time).over(wb), F.col("_prev_bucket_max")).alias(PREV_TIME),
+        *([F.col("_len")] if with_length else []),
     )
     return out
 
