@@ -8,19 +8,7 @@ from headway.plans import panel_jobs as jobs
 from headway.plans import panel_sql as sql
 from tests.compare import assert_same_rows, duck_query
 
-FEATURE_GROUPS = {
-    "lag_features": ["lag_delay_1", "lag_delay_3"],
-    "rolling_mean": ["rolling_mean_delay_3", "rolling_mean_delay_12"],
-    "rolling_std": ["rolling_std_delay_12"],
-    "disruption_rate": ["recent_disruption_rate"],
-    "weather_deltas": ["temp_delta_1h", "precipitation_delta_1h"],
-    "interaction_features": ["crowding_x_peak", "precipitation_x_temp"],
-    "network_delay": ["network_avg_delay", "network_delay_volatility"],
-    "network_disruption": ["lines_disrupted_ratio", "is_network_wide_disruption"],
-    "time_of_day_features": ["hour_sin", "hour_cos", "is_late_night", "is_early_morning"],
-    "topology_features": ["line_length_km", "n_stations", "n_interchange_stations", "is_deep_tube", "zone_coverage"],
-    "frequency_features": ["trains_per_hour", "service_headway_min", "capacity_pressure"],
-}
+FEATURE_GROUPS = sql.FEATURE_GROUPS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
