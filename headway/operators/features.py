@@ -79,6 +79,17 @@ def infer_cadence(pos: DataFrame) -> Cadence:
 # ------------------------------------------------------------- network
 
 
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles that does not depend on the order partial sums merge in.
+
+    Summed as ``decimal(38,18)``, which adds exactly, so every run gives the
+    same bits (seeded tree fits downstream then repeat exactly).  Values too
+    large for that type fall back to a plain double sum.
+    """
+    d = c.try_cast("decimal(38,18)")
+    return F.when(F.count_if(c.isNotNull() & d.isNull()) == 0, F.sum(d).cast("double")).otherwise(F.sum(c))
+
+
 def network_stats(panel: DataFrame) -> DataFrame:
     """Unlagged leave-one-out network statistics per row, via a per-timestamp aggregate.
 
@@ -89,7 +100,7 @@ def network_stats(panel: DataFrame) -> DataFrame:
     y = F.col(TARGET)
     dis = is_disrupted(F.col("status"))
     per_ts = panel.groupBy(TIME).agg(
-        F.sum(y).alias("_s"), F.sum(y * y).alias("_q"), F.count(y).alias("_ny"), F.sum(dis).alias("_d"), F.count(F.lit(1)).alias("_nr")
+        exact_sum(y).alias("_s"), exact_sum(y * y).alias("_q"), F.count(y).alias("_ny"), F.sum(dis).alias("_d"), F.count(F.lit(1)).alias("_nr")
     )
     j = panel.join(per_ts, TIME)
     m = F.greatest(F.col("_ny") - 1, F.lit(1)).cast("double")

@@ -165,8 +165,13 @@ def tree_pipeline(estimator, lines_as_category: bool = True) -> Pipeline:
     """String-index the line (sorted; unseen lines get their own index) and
     assemble it with the numeric features; the index carries nominal metadata,
     so trees split on it as a category."""
+    return tree_pipeline_for(list(NUMERIC_FEATURES), lines_as_category, estimator)
+
+
+def tree_pipeline_for(numeric: list[str], lines_as_category: bool, estimator) -> Pipeline:
+    """As ``tree_pipeline`` for a chosen list of numeric features."""
     stages = []
-    inputs = list(NUMERIC_FEATURES)
+    inputs = list(numeric)
     if lines_as_category:
         stages.append(StringIndexer(inputCol="line", outputCol="line_index", handleInvalid="keep", stringOrderType="alphabetAsc"))
         inputs.append("line_index")

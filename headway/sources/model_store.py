@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class StoredModel:
-    kind: str  # "last_value" or "pipeline"
+    kind: str  # "last_value" (per-line values), "pipeline" (MLlib) or "linear" (coefficients in extra)
     numeric_features: list[str]
     categorical_features: list[str]
     quantiles: DataFrame
@@ -48,7 +48,7 @@ def save_model(m: StoredModel, path: str) -> str:
     m.quantiles.write.mode("overwrite").parquet(os.path.join(path, "quantiles"))
     if m.kind == "last_value":
         m.values.write.mode("overwrite").parquet(os.path.join(path, "values"))
-    else:
+    elif m.kind == "pipeline":
         m.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
     return path
 
@@ -62,6 +62,6 @@ def load_model(spark: SparkSession, path: str) -> StoredModel:
     )
     if m.kind == "last_value":
         m.values = spark.read.parquet(os.path.join(path, "values"))
-    else:
+    elif m.kind == "pipeline":
         m.pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
     return m
