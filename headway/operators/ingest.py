@@ -122,9 +122,15 @@ def line_crowding(crowding_feed: DataFrame, line_info: DataFrame, line_stations:
     feeds = line_info.select(F.col("feed_id").alias("_feed"), F.col("line"))
     k = line_stations.select(F.col("line").alias("_ls_line"), F.size("stations").alias("_k"))
     j = r.join(feeds, F.col("feed_id") == F.col("_feed")).join(k, F.col("line") == F.col("_ls_line"))
-    g = j.groupBy("line", "snapshot_time").agg(F.count("crowding").alias("n_reported"), F.avg("crowding").alias("_mean"), F.first("_k").alias("_k"))
+    # Readings have 3 decimals, so their mean often ends exactly on a rounding
+    # tie; averaging in decimal keeps it exact (and independent of merge order)
+    # before rounding half up.
+    g = j.groupBy("line", "snapshot_time").agg(
+        F.count("crowding").alias("n_reported"), F.avg(F.col("crowding").cast("decimal(20,3)")).alias("_mean"), F.max("_k").alias("_k")
+    )
     quorum = F.greatest(F.lit(1), F.floor(F.col("_k") / 2))
-    return g.select("line", "snapshot_time", "n_reported", F.when(F.col("n_reported") >= quorum, F.round("_mean", 3)).alias("crowding_index"))
+    mean = F.round("_mean", 3).cast("double")
+    return g.select("line", "snapshot_time", "n_reported", F.when(F.col("n_reported") >= quorum, mean).alias("crowding_index"))
 
 
 def delay_from_status(status: Column, precipitation: Column, temp: Column) -> Column:
