@@ -29,6 +29,21 @@ def chronological_split(df: DataFrame, train_share: float = 1 - TEST_SHARE, time
     return j.withColumn("split", F.when(F.col("row_index") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("_n")
 
 
+def split_with_segments(df: DataFrame, train_share: float = 1 - TEST_SHARE, k: int = N_FOLDS) -> DataFrame:
+    """``chronological_split`` plus each training row's fold segment ``_seg``
+    (NULL for test rows) in the same projection: the training rows are exactly
+    the first ``floor(train_share * n)`` indices, so no second count is needed."""
+    idx = with_global_index(df)
+    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    j = idx.crossJoin(F.broadcast(n)).withColumn("_ntrain", F.floor(F.col("_n") * F.lit(train_share)))
+    is_train = F.col("row_index") < F.col("_ntrain")
+    return j.select(
+        *[F.col(c) for c in idx.columns],
+        F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        F.when(is_train, fold_segment(F.col("row_index"), F.col("_ntrain"), k)).alias("_seg"),
+    )
+
+
 def fold_segment(index: Column, n: Column, k: int = N_FOLDS) -> Column:
     """Segment of a training row for expanding folds: 0 before the first
     validation block, else 1..k for the block it falls in (t = n // (k + 1))."""

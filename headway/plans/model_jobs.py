@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import models as md
 from headway.operators import split as sp
-from headway.plans.panel_jobs import build_feature_table
+from headway.plans.panel_jobs import _clean, build_feature_table
 from headway.session import shared_dir
 
 
@@ -24,22 +24,27 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.chronological_split(build_feature_table(spark, data_dir))
 
 
+def split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated panel rows with ``row_index``, ``split`` and fold segment.
+
+    The feature table keeps exactly the validated rows, so splitting them gives
+    the same rows, indices and segments without building any features.
+    """
+    return sp.split_with_segments(_clean(spark, data_dir))
+
+
 def prepared_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model matrix with split, row index and fold segment (train rows), checkpointed."""
-    rows = split_features(spark, data_dir)
-    train = sp.with_fold_segments(rows.filter(F.col("split") == "train"))
-    test = rows.filter(F.col("split") == "test").withColumn("_seg", F.lit(None).cast("int"))
-    both = train.unionByName(test)
-    return materialise(sp.model_matrix(both, keep=("split", "row_index", "_seg")))
+    """Model matrix with split, row index and fold segment, checkpointed."""
+    rows = sp.split_with_segments(build_feature_table(spark, data_dir))
+    return materialise(sp.model_matrix(rows, keep=("split", "row_index", "_seg")))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_features(spark, data_dir).select("timestamp", "line", "row_index", "split")
+    return split_panel(spark, data_dir).select("timestamp", "line", "row_index", "split")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_features(spark, data_dir)
-    return sp.expanding_folds(rows.filter(F.col("split") == "train"))
+    return sp.expanding_folds(split_panel(spark, data_dir).filter(F.col("split") == "train"))
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +52,11 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.last_value_baseline(split_features(spark, data_dir))
+    return md.last_value_baseline(split_panel(spark, data_dir))
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.mean_baseline(split_features(spark, data_dir))
+    return md.mean_baseline(split_panel(spark, data_dir))
 
 
 def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,12 +106,10 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     panel = materialise(res.panel)
     pos = feat.positioned(panel)
     cadence = feat.infer_cadence(pos)
-    rows = sp.chronological_split(feat.feature_table(panel, t.line_info, cadence))
-    train_rows = sp.with_fold_segments(rows.filter(F.col("split") == "train"))
-    test_rows = rows.filter(F.col("split") == "test").withColumn("_seg", F.lit(None).cast("int"))
-    m = materialise(sp.model_matrix(train_rows.unionByName(test_rows), keep=("split", "row_index", "_seg")))
+    rows = sp.split_with_segments(feat.feature_table(panel, t.line_info, cadence))
+    m = materialise(sp.model_matrix(rows, keep=("split", "row_index", "_seg")))
 
-    naive = md.last_value_baseline(rows).select("timestamp", "line", F.col("prediction").alias("pred_naive"))
+    naive = md.last_value_baseline(sp.split_with_segments(panel)).select("timestamp", "line", F.col("prediction").alias("pred_naive"))
     ridge = md.tune_ridge(m)
     boosted = md.fit_boosted(m.filter(F.col("split") == "train"), seed)
     test = m.filter(F.col("split") == "test").withColumn("pred_ridge", ridge.fit.predict())
