@@ -263,3 +263,24 @@ def learning_curve(spark: SparkSession, data_dir: str, model: str = "mean", seed
     else:
         diagnosis = "balanced"
     return spark.createDataFrame([tuple(r) + (diagnosis,) for r in rows], "fraction double, n_train bigint, train_mae double, test_mae double, converged boolean, diagnosis string")
+
+
+def per_series_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal autoregressive baseline per line over the whole test span."""
+    from headway.operators import arima
+    from headway.plans.model_jobs import split_panel
+
+    rows = split_panel(spark, data_dir).filter(F.col("delay_minutes").isNotNull())
+    arima_ship()
+    return arima.forecast(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test"))
+
+
+def arima_ship() -> None:
+    """Send the forecasting kernel to Python workers with the task."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    from headway.operators import arima
+
+    cloudpickle.register_pickle_by_value(sys.modules[arima.__name__])
