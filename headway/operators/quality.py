@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from headway.functions.numeric import nan_to_null
 from headway.functions.status import PANEL_STATUSES
 from headway.functions.time import minutes_between, parse_wallclock
+from headway.plans.series import BUCKET, with_time_bucket
 from headway.sources.tables import PANEL_COLUMNS, PANEL_DOUBLES, PANEL_NAMES
 
 # Validation rules in the order they are reported; the first failing error
@@ -105,7 +106,7 @@ def good_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.col("_reason").isNull()).select(F.col("_ts").alias("timestamp"), *[c for c in PANEL_NAMES if c != "timestamp"])
 
 
-def dedup_keys(good: DataFrame, keys: tuple[str, str] = ("timestamp", "line")) -> DataFrame:
+def dedup_keys(good: DataFrame, keys: tuple[str, str] = ("timestamp", "line"), series_layout: bool = False) -> DataFrame:
     """One row per key: the highest delay (NULL lowest); identical rows count once.
 
     An aggregation (with map-side combine), not a window: ``max`` over a struct
@@ -114,8 +115,17 @@ def dedup_keys(good: DataFrame, keys: tuple[str, str] = ("timestamp", "line")) -
     """
     rest = ["delay_minutes"] + [c for c in PANEL_NAMES if c not in keys and c != "delay_minutes"]
     best = F.max(F.struct(*[F.col(c) for c in rest])).alias("_best")
-    out = good.groupBy(*keys).agg(best)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*PANEL_NAMES)
+    if series_layout:
+        # One shuffle serves both this de-duplication and the numbering of rows
+        # within each series: rows are hash-partitioned by (line, time bucket),
+        # and grouping by (line, bucket, timestamp) keeps that partitioning.
+        laid = with_time_bucket(good).repartition("line", BUCKET)
+        out = laid.groupBy("line", BUCKET, "timestamp").agg(best)
+        extra = [F.col(BUCKET)]
+    else:
+        out = good.groupBy(*keys).agg(best)
+        extra = []
+    return out.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in rest], *extra).select(*PANEL_NAMES, *extra)
 
 
 @dataclass
@@ -125,15 +135,17 @@ class CleanResult:
     rule_counts: DataFrame
 
 
-def clean_panel(raw: DataFrame, line_info: DataFrame) -> CleanResult:
-    """Validate and clean the raw panel (see module docs)."""
+def clean_panel(raw: DataFrame, line_info: DataFrame, series_layout: bool = False) -> CleanResult:
+    """Validate and clean the raw panel (see module docs).  With ``series_layout``
+    the panel keeps its ``_bucket`` column and its (line, bucket) partitioning
+    for the series operators that follow."""
     flagged = validation_flags(raw, line_info)
-    return CleanResult(dedup_keys(good_rows(flagged)), quarantine(flagged), rule_counts(flagged))
+    return CleanResult(dedup_keys(good_rows(flagged), series_layout=series_layout), quarantine(flagged), rule_counts(flagged))
 
 
-def clean_observations(raw: DataFrame, line_info: DataFrame) -> DataFrame:
+def clean_observations(raw: DataFrame, line_info: DataFrame, series_layout: bool = False) -> DataFrame:
     """The validated panel: good rows, parsed time, one row per (timestamp, line)."""
-    return clean_panel(raw, line_info).panel
+    return clean_panel(raw, line_info, series_layout).panel
 
 
 # ---------------------------------------------------------------- audits

@@ -18,13 +18,13 @@ from headway.session import new_output_dir
 from headway.sources.tables import PANEL_NAMES, Tables
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, series_layout: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
-    return quality.clean_observations(t.observations, t.line_info)
+    return quality.clean_observations(t.observations, t.line_info, series_layout)
 
 
 def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.positioned(_clean(spark, data_dir))
+    return feat.positioned(_clean(spark, data_dir, series_layout=True))
 
 
 def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,7 +183,7 @@ def fill_missing_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40-column feature table, computed (not stored)."""
     t = Tables(spark, data_dir)
-    return feat.feature_table(_clean(spark, data_dir), t.line_info)
+    return feat.feature_table(_clean(spark, data_dir, series_layout=True), t.line_info)
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

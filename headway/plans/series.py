@@ -35,6 +35,14 @@ def _bucket(time: str, bucket_minutes: int) -> Column:
     return F.floor(epoch_micros(F.col(time)) / F.lit(bucket_minutes * 60_000_000))
 
 
+BUCKET = "_bucket"
+
+
+def with_time_bucket(df: DataFrame, time: str = "timestamp", bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Add the ``_bucket`` column (time bucket number) used to lay out series."""
+    return df if BUCKET in df.columns else df.withColumn(BUCKET, _bucket(time, bucket_minutes))
+
+
 def with_positions(
     df: DataFrame, key: str = "line", time: str = "timestamp", bucket_minutes: int = DEFAULT_BUCKET_MINUTES, with_length: bool = False
 ) -> DataFrame:
@@ -43,9 +51,11 @@ def with_positions(
     with ``with_length`` also ``_len``, the series' row count.
 
     (key, time) must be unique.  Work per task is bounded by one series'
-    rows in one time bucket.
+    rows in one time bucket.  An input already hash-partitioned by
+    (key, ``_bucket``) (see ``quality.clean_panel``) is numbered without a
+    further shuffle of its rows.
     """
-    b = df.withColumn("_bucket", _bucket(time, bucket_minutes))
+    b = with_time_bucket(df, time, bucket_minutes)
     counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max(time).alias("_bmax"))
     wk = Window.partitionBy(key).orderBy("_bucket")
     offsets = counts.select(
