@@ -35,22 +35,30 @@ def get_session(app_name: str = "headway", master: str | None = None, shuffle_pa
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh private folder, which is then registered as the
-    checkpoint directory.  A cluster session without it is an error, because a
-    machine-local folder is not visible to other executors.
+    that setting gets a fresh private folder (one per application), which is
+    then registered as the context's checkpoint directory; the setting itself
+    cannot change once the context runs.  A cluster session without it is an
+    error, because a machine-local folder is not visible to other executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="headway-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="headway-")
+            _LOCAL_ROOTS[sc.applicationId] = root
+            sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

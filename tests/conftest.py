@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -34,7 +33,8 @@ def sf0001(data_root) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    work = tempfile.mkdtemp(prefix="headway-test-")
+    from headway.session import shared_dir
+
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("headway-tests")
@@ -46,6 +46,5 @@ def spark():
     )
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
+    shared_dir(s)  # a private folder only where spark.checkpoint.dir is unset
     yield s
