@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -111,32 +112,66 @@ def tune_ridge(matrix: DataFrame, alphas: tuple[float, ...] = RIDGE_ALPHAS, k: i
     cols = list(columns or NUMERIC_FEATURES)
     train = matrix.filter(F.col("split") == "train")
     shift, y_shift = linear.shift_values(train, cols)
-    stats = linear.group_stats(train, cols, ["_seg", "line"], shift, y_shift)
-    present = {seg for seg, _ in stats}
+    stats = linear.group_stats(train, cols, shift, y_shift)
+    present = stats.segments
     fits: dict[tuple[int, float], linear.LinearFit] = {}
     for f in range(k):
-        tr = linear.per_line(stats, set(range(f + 1)))
-        if not tr or (f + 1) not in present:
+        tr = stats.training_set(range(f + 1))
+        if tr is None or (f + 1) not in present:
             continue
         for a in alphas:
             fits[(f, a)] = linear.solve_ridge(tr, cols, shift, y_shift, a)
-    scores: list[tuple[float, int, float]] = []
-    if fits:
-        aggs = [
-            F.avg(F.when(F.col("_seg") == f + 1, F.abs(F.col("target") - fit.predict()))).alias(f"m_{f}_{i}")
-            for (f, a), fit in fits.items()
-            for i in [alphas.index(a)]
-        ]
-        r = train.filter(F.col("_seg") >= 1).agg(*aggs).first()
-        for (f, a), _ in fits.items():
-            v = r[f"m_{f}_{alphas.index(a)}"]
-            if v is not None:
-                scores.append((a, f, float(v)))
+    scores = validation_mae(train, fits, alphas) if fits else []
     best = choose(alphas, scores)
-    full = linear.per_line(stats, present)
+    full = stats.training_set(present)
     return RidgeResult(linear.solve_ridge(full, cols, shift, y_shift, best), best, scores)
 
 
+def validation_mae(train: DataFrame, fits: dict[tuple[int, float], linear.LinearFit], alphas: tuple[float, ...]) -> list[tuple[float, int, float]]:
+    """(alpha, fold, MAE) of every fit on its fold's validation segment, in one pass.
+
+    Fold f validates segment f + 1.  Each validation row joins its fold's line
+    effects for all alphas (a table of segments x lines rows, not a literal in
+    the plan); each task then scores its rows for every alpha with one NumPy
+    product and emits error sums per segment, which an aggregation adds up.
+    """
+    folds = sorted({f for f, _ in fits})
+    cols = list(fits[(folds[0], alphas[0])].columns)
+    coef_rows = []
+    for f in folds:
+        for l in fits[(f, alphas[0])].lines:
+            coef_rows.append((f + 1, l, [float(fits[(f, a)].line_coef.get(l, 0.0)) for a in alphas]))
+    coef = train.sparkSession.createDataFrame(coef_rows, "_vseg int, _vline string, _g array<double>")
+    weights = {f + 1: np.array([fits[(f, a)].weights for a in alphas]) for f in folds}
+    intercepts = {f + 1: np.array([fits[(f, a)].intercept for a in alphas]) for f in folds}
+    va = train.filter(F.col("_seg").isin([f + 1 for f in folds])).select(
+        F.col("_seg").cast("int").alias("_seg"), "line", F.col("target").cast("double").alias("target"), *[F.col(c).cast("double").alias(c) for c in cols]
+    )
+    j = va.join(coef, (va["_seg"] == coef["_vseg"]) & (va["line"] == coef["_vline"]), "left").select("_seg", "target", *cols, "_g")
+    n_alpha = len(alphas)
+
+    def score(batches):
+        for pdf in batches:
+            seg = pdf["_seg"].to_numpy().astype(np.int64)
+            x = pdf[cols].to_numpy(dtype=float)
+            y = pdf["target"].to_numpy(dtype=float)
+            g = np.array([np.zeros(n_alpha) if v is None else np.asarray(v, dtype=float) for v in pdf["_g"]]).reshape(len(pdf), n_alpha)
+            rows = []
+            for s in np.unique(seg):
+                m = seg == s
+                pred = x[m] @ weights[s].T + intercepts[s] + g[m]
+                rows.append((int(s), int(m.sum()), np.abs(y[m][:, None] - pred).sum(axis=0).tolist()))
+            yield pd.DataFrame(rows, columns=["_seg", "_n", "_err"])
+
+    part = j.mapInPandas(score, "_seg int, _n long, _err array<double>")
+    per = part.select("_seg", "_n", F.posexplode("_err").alias("_a", "_e")).groupBy("_seg", "_a").agg(F.sum("_n").alias("n"), F.sum("_e").alias("e"))
+    scores: list[tuple[float, int, float]] = []
+    for r in per.collect():
+        if r["n"]:
+            scores.append((alphas[r["_a"]], int(r["_seg"]) - 1, float(r["e"]) / float(r["n"])))
+    return sorted(scores, key=lambda t: (t[1], alphas.index(t[0])))
+
+
 def choose(candidates, scores: list[tuple[object, int, float]]):
     """The candidate with the lowest mean score; ties (and no scores) go to the first."""
     means = {}
@@ -151,8 +186,8 @@ def choose(candidates, scores: list[tuple[object, int, float]]):
 
 
 def ridge_predictions(matrix: DataFrame, fit: linear.LinearFit) -> DataFrame:
-    test = matrix.filter(F.col("split") == "test")
-    return test.select("timestamp", "line", F.col("target").alias("actual"), fit.predict().alias("prediction"), F.lit(fit.alpha).alias("alpha"))
+    test = linear.with_prediction(matrix.filter(F.col("split") == "test"), fit)
+    return test.select("timestamp", "line", F.col("target").alias("actual"), "prediction", F.lit(fit.alpha).alias("alpha"))
 
 
 # ---------------------------------------------------------------- trees

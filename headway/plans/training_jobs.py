@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headway.operators import evaluation as ev
 from headway.operators import explain as ex
 from headway.operators import features as feat
+from headway.operators import linear
 from headway.operators import models as md
 from headway.operators import quality
 from headway.operators import split as sp
@@ -112,7 +113,7 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     naive = md.last_value_baseline(sp.split_with_segments(panel)).select("timestamp", "line", F.col("prediction").alias("pred_naive"))
     ridge = md.tune_ridge(m)
     boosted = md.fit_boosted(m.filter(F.col("split") == "train"), seed)
-    test = m.filter(F.col("split") == "test").withColumn("pred_ridge", ridge.fit.predict())
+    test = linear.with_prediction(m.filter(F.col("split") == "test"), ridge.fit, "pred_ridge")
     scored = boosted.transform(test).withColumnRenamed("prediction", "pred_best")
     preds = scored.join(naive, ["timestamp", "line"]).select(
         F.lit(run_id).alias("run_id"), "timestamp", "line", F.col("target").alias("actual"), "pred_naive", "pred_ridge", F.col("pred_best").cast("double")

@@ -162,14 +162,44 @@ def test_ridge_matches_closed_form(spark):
     schema = "timestamp timestamp_ntz, line string, target double, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES) + ", split string, _seg int"
     df = spark.createDataFrame(rows, schema)
     shift, ys = linear.shift_values(df.filter("split = 'train'"), NUMERIC_FEATURES)
-    stats = linear.group_stats(df.filter("split = 'train'"), NUMERIC_FEATURES, ["_seg", "line"], shift, ys)
+    stats = linear.group_stats(df.filter("split = 'train'"), NUMERIC_FEATURES, shift, ys)
     for alpha in (0.001, 10.0):
-        fit = linear.solve_ridge(linear.per_line(stats, {0}), NUMERIC_FEATURES, shift, ys, alpha)
+        fit = linear.solve_ridge(stats.training_set({0}), NUMERIC_FEATURES, shift, ys, alpha)
         got = np.array([r[0] for r in df.filter("split = 'test'").orderBy("timestamp").select(fit.predict()).collect()])
         ref = _numpy_ridge(x[:100], lines[:100], y[:100], alpha, ["A", "B", "C"])(x[100:], lines[100:])
         assert np.allclose(got, ref, atol=1e-8)
 
 
+def test_ridge_many_unbalanced_lines_matches_closed_form(spark):
+    """The block solve (lines eliminated through their Schur complement) equals
+    the dense solve when lines are many, unevenly filled, and one holds a third
+    of the rows; predictions go through the line-effect join."""
+    rng = np.random.default_rng(11)
+    names = [f"L{i:02d}" for i in range(40)]
+    weights = np.array([20.0] + [1.0] * 39)
+    lines = list(rng.choice(names, size=400, p=weights / weights.sum()))
+    n = len(lines)
+    x = rng.normal(size=(n, len(NUMERIC_FEATURES)))
+    x[:, 7] = -2.5  # a constant column
+    effect = {l: float(i % 7) for i, l in enumerate(names)}
+    y = x[:, 1] - 0.5 * x[:, 2] + np.array([effect[l] for l in lines]) + rng.normal(scale=0.2, size=n)
+    n_train = 330
+    rows = [(T0 + dt.timedelta(hours=i), lines[i], float(y[i]), *map(float, x[i]), "train" if i < n_train else "test", 0) for i in range(n)]
+    schema = "timestamp timestamp_ntz, line string, target double, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES) + ", split string, _seg int"
+    df = spark.createDataFrame(rows, schema)
+    train_lines = sorted(set(lines[:n_train]))
+    shift, ys = linear.shift_values(df.filter("split = 'train'"), NUMERIC_FEATURES)
+    stats = linear.group_stats(df.filter("split = 'train'"), NUMERIC_FEATURES, shift, ys)
+    for alpha in (0.001, 1.0, 100.0):
+        fit = linear.solve_ridge(stats.training_set({0}), NUMERIC_FEATURES, shift, ys, alpha)
+        out = linear.with_prediction(df.filter("split = 'test'"), fit).orderBy("timestamp").select("prediction").collect()
+        got = np.array([r[0] for r in out])
+        ref = _numpy_ridge(x[:n_train], lines[:n_train], y[:n_train], alpha, train_lines)(x[n_train:], lines[n_train:])
+        assert np.allclose(got, ref, atol=1e-7)
+        same = np.array([r[0] for r in df.filter("split = 'test'").orderBy("timestamp").select(fit.predict()).collect()])
+        assert np.allclose(got, same, atol=1e-9)
+
+
 def _brute_force_shap(trees, x, z):
     d = x.shape[0]
     phi = np.zeros(d)
