@@ -167,12 +167,11 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded model must give identical predictions."""
     m, res = _fit_ridge(spark, data_dir)
     test = m.filter(F.col("split") == "test")
-    q = ev.residual_quantiles(
-        test.select("line", F.col("target").alias("actual"), res.fit.predict().alias("pred_best")), "pred_best"
-    )
+    scored = linear.with_prediction(test, res.fit)
+    q = ev.residual_quantiles(scored.select("line", F.col("target").alias("actual"), F.col("prediction").alias("pred_best")), "pred_best")
     path = save_linear(res.fit, q, None, None, os.path.join(new_output_dir(spark, "model_store"), "ridge"))
     loaded, stored = load_linear(spark, path)
-    out = test.select("timestamp", "line", res.fit.predict().alias("prediction"), loaded.predict().alias("reloaded_prediction"))
+    out = linear.with_prediction(scored, loaded, "reloaded_prediction").select("timestamp", "line", "prediction", "reloaded_prediction")
     return out.withColumn("identical", F.col("prediction") == F.col("reloaded_prediction"))
 
 
