@@ -241,7 +241,7 @@ def fit_boosted(train: DataFrame, seed: int = DEFAULT_SEED, **overrides) -> Pipe
 def forest_regressor(num_trees: int, max_depth: int, max_bins: int = 32, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol="features", labelCol="target", predictionCol="prediction", numTrees=num_trees, maxDepth=max_depth,
-        featureSubsetStrategy="all", maxBins=max_bins, seed=seed,
+        featureSubsetStrategy="all", maxBins=max_bins, seed=seed, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024,
     )
 
 
