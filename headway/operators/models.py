@@ -151,17 +151,22 @@ def validation_mae(train: DataFrame, fits: dict[tuple[int, float], linear.Linear
     n_alpha = len(alphas)
 
     def score(batches):
+        # Error sums per segment, accumulated over the task's batches.
+        count: dict[int, int] = {}
+        err: dict[int, np.ndarray] = {}
         for pdf in batches:
             seg = pdf["_seg"].to_numpy().astype(np.int64)
             x = pdf[cols].to_numpy(dtype=float)
             y = pdf["target"].to_numpy(dtype=float)
             g = np.array([np.zeros(n_alpha) if v is None else np.asarray(v, dtype=float) for v in pdf["_g"]]).reshape(len(pdf), n_alpha)
-            rows = []
             for s in np.unique(seg):
-                m = seg == s
+                m, s = seg == s, int(s)
                 pred = x[m] @ weights[s].T + intercepts[s] + g[m]
-                rows.append((int(s), int(m.sum()), np.abs(y[m][:, None] - pred).sum(axis=0).tolist()))
-            yield pd.DataFrame(rows, columns=["_seg", "_n", "_err"])
+                e = np.abs(y[m][:, None] - pred).sum(axis=0)
+                count[s] = count.get(s, 0) + int(m.sum())
+                err[s] = e if s not in err else err[s] + e
+        if count:
+            yield pd.DataFrame([(s, count[s], err[s].tolist()) for s in count], columns=["_seg", "_n", "_err"])
 
     part = j.mapInPandas(score, "_seg int, _n long, _err array<double>")
     per = part.select("_seg", "_n", F.posexplode("_err").alias("_a", "_e")).groupBy("_seg", "_a").agg(F.sum("_n").alias("n"), F.sum("_e").alias("e"))

@@ -200,6 +200,33 @@ def test_ridge_many_unbalanced_lines_matches_closed_form(spark):
         assert np.allclose(got, same, atol=1e-9)
 
 
+def test_ridge_statistics_do_not_depend_on_batching(spark):
+    """Partial statistics summed over many small Arrow batches per task equal
+    those of one batch per task."""
+    rng = np.random.default_rng(3)
+    n = 150
+    lines = [["A", "B", "C", "D"][i % 4] for i in range(n)]
+    x = rng.normal(size=(n, len(NUMERIC_FEATURES)))
+    y = x[:, 0] + rng.normal(scale=0.1, size=n)
+    rows = [(T0 + dt.timedelta(hours=i), lines[i], float(y[i]), *map(float, x[i]), "train", i % 3) for i in range(n)]
+    schema = "timestamp timestamp_ntz, line string, target double, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES) + ", split string, _seg int"
+    df = spark.createDataFrame(rows, schema).repartition(2)
+    shift, ys = linear.shift_values(df, NUMERIC_FEATURES)
+    one = linear.group_stats(df, NUMERIC_FEATURES, shift, ys)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        many = linear.group_stats(df, NUMERIC_FEATURES, shift, ys)
+    finally:
+        spark.conf.set(key, before)
+    assert one.keys == many.keys and one.segments == many.segments == {0, 1, 2}
+    assert np.allclose(one.key_sx, many.key_sx) and np.allclose(one.key_n, many.key_n) and np.allclose(one.key_sy, many.key_sy)
+    for g in one.segments:
+        for a, b in zip(one.seg[g], many.seg[g]):
+            assert np.allclose(a, b)
+
+
 def _brute_force_shap(trees, x, z):
     d = x.shape[0]
     phi = np.zeros(d)
