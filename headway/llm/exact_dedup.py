@@ -40,7 +40,7 @@ class DigestIndex:
     def add(self, delivery: DataFrame) -> None:
         """Append the digests of (doc_id, digest) rows that the index lacks; of equal
         texts in one delivery the largest doc_id stays."""
-        own = delivery.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        own = stored(delivery.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), "delivered_digests")  # one row per digest before the join
         new = own.hint("merge").join(self.spark.table(self.table), "digest", "left_anti")
         new = stored(new, "new_digests")  # a table cannot be read and appended to at once
         new.repartition(self.buckets, "digest").select("digest", "keep_id").write.insertInto(self.table)
