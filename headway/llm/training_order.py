@@ -27,6 +27,8 @@ from headway.session import new_output_dir
 
 SEQUENCE = 1024
 SHARD_SEQUENCES = 4096
+STRETCH = 1 << 16
+"""Tokens that are stored together, at least, before they are cut into sequences."""
 ROUNDS = 6
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -57,17 +59,19 @@ def permuted(places: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(part, begin, tokens, data): every document's ids with the end id, as compressed
-    16-bit numbers, and where they begin among the tokens of their part."""
+    """(part, begin, tokens, data): stretches of whole documents, each with its end id, as
+    compressed 16-bit numbers, and where they begin among the tokens of their part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, begin, part = pa.Codec("zstd", compression_level=1), 0, TaskContext.get().partitionId()
         for batch in batches:
-            rows = []
+            rows, held, size, left = [], [], 0, batch.num_rows
             for ids in encoder(tokenizer).encode(t.as_py() for t in batch.column(0)):
-                ids = np.append(ids, END_ID).astype("<u2")
-                rows.append((part, begin, len(ids), codec.compress(ids.tobytes(), asbytes=True)))
-                begin += len(ids)
+                held.append(np.append(ids, END_ID).astype("<u2"))
+                size, left = size + len(held[-1]), left - 1
+                if size >= STRETCH or not left:
+                    rows.append((part, begin, size, codec.compress(np.concatenate(held).tobytes(), asbytes=True)))
+                    begin, held, size = begin + size, [], 0
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["part", "begin", "tokens", "data"])
 
