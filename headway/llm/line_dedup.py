@@ -111,7 +111,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
     gone = lines.join(common, KEY).groupBy("row").agg(F.collect_list("place").alias("gone"))
     gone = stored(gone, "dropped_lines").withColumnRenamed("row", free_name(numbered, "of_row"))
     of_row, places = gone.columns[0], free_name(numbered, "places")
-    found = numbered.join(gone.withColumnRenamed("gone", places), F.col(row) == F.col(of_row), "left")
+    found = numbered.join(gone.withColumnRenamed("gone", places).hint("merge"), F.col(row) == F.col(of_row), "left")
     every = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     stay = F.array_join(F.filter(every, lambda _, place: ~F.array_contains(places, place)), "\n")
     text = F.when(F.col(places).isNull(), F.coalesce("text", F.lit(""))).otherwise(stay)
