@@ -128,7 +128,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The one document of each group that stays, with all its columns.  ``docs`` is a stored table."""
     numbered, row = with_row_id(docs)
     stay = near_duplicate_groups(numbered, row).filter("row = first_row").select(F.col("row").alias(row))
-    return numbered.join(stay, row, "left_semi").drop(row)
+    return numbered.join(stay.hint("merge"), row, "left_semi").drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

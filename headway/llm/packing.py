@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.cutting_stock import plan_patterns
-from headway.llm.tables import read_table, running_totals, stored
+from headway.llm.tables import read_table, running_totals, stored, with_row_id
 from headway.llm.tokens import WordIds
 
 SEQUENCE = 2048
@@ -96,8 +96,15 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounding: int = ROUNDING)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
-    """Tokenize and pack documents: one row for each piece, with its ids if wanted."""
-    return pack(stored(token_pieces(docs, tokenizer, with_ids=with_ids), "token_pieces"))
+    """Tokenize and pack documents: one row for each piece, with its ids if wanted.
+
+    Places are found from lengths alone; the ids move once, to their places.
+    """
+    pieces, row = with_row_id(stored(token_pieces(docs, tokenizer, with_ids=with_ids), "token_pieces"))
+    if not with_ids:
+        return pack(pieces.drop(row))
+    placed = stored(pack(pieces.drop("ids")), "placed_pieces")
+    return placed.hint("merge").join(pieces.select(row, "ids"), row).drop(row)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
