@@ -5,9 +5,9 @@ unioned into one stream of raw landed rows.  Each micro-batch (``foreachBatch``)
 
 1. stores its rows in a landed table under a folder named by the batch id
    (a replayed batch overwrites its own folder, so replays add nothing);
-2. advances the completion cutoff: a snapshot is finished once rows have
-   landed more than ``lateness`` after its end, since no later row can
-   still belong to it;
+2. advances the completion cutoff: a snapshot is finished once every feed has
+   landed rows more than ``lateness`` after its end, since no later row can
+   still belong to it (feeds arrive at their own speed, so the slowest decides);
 3. builds the finished snapshots with the batch operator
    (``ingest.collect_snapshots``) over the landed rows of those snapshots only,
    and appends them to the panel, skipping keys already there.
@@ -34,6 +34,7 @@ STATUS_SCHEMA = "poll_id long, polled_at timestamp_ntz, landed_at timestamp_ntz,
 CROWDING_SCHEMA = "reading_id long, polled_at timestamp_ntz, landed_at timestamp_ntz, feed_id string, station_id string, payload string"
 WEATHER_SCHEMA = "weather_id long, polled_at timestamp_ntz, landed_at timestamp_ntz, payload string"
 LANDED_SCHEMA = "kind string, id long, polled_at timestamp_ntz, landed_at timestamp_ntz, feed_id string, station_id string, payload string"
+FEEDS = ("status", "crowding", "weather")
 DEFAULT_LATENESS = dt.timedelta(hours=12)
 SNAPSHOT = dt.timedelta(minutes=ingest.SNAPSHOT_MINUTES)
 
@@ -122,8 +123,11 @@ class CollectionSink:
         if batch.isEmpty():
             return
         prev = self.cutoff()
-        max_landed = self.landed_rows().agg(F.max("landed_at")).first()[0]
-        # A snapshot [S, S + 15 min) is complete once rows landed after S + 15 min + lateness.
+        landed = [r["landed"] for r in self.landed_rows().groupBy("kind").agg(F.max("landed_at").alias("landed")).collect()]
+        if len(landed) < len(FEEDS):
+            return
+        # A snapshot [S, S + 15 min) is complete once rows of every feed landed after S + 15 min + lateness.
+        max_landed = min(landed)
         cutoff = _floor(max_landed - self.lateness - SNAPSHOT)
         if prev is None or cutoff > prev:
             self.emit(prev, cutoff)

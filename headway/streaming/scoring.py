@@ -20,6 +20,7 @@ from headway.operators import scoring as sc
 from headway.sources.model_store import StoredModel
 
 REQUEST_SCHEMA = "request_id long, submitted_at timestamp_ntz, line string, requested_for string, weather_forecast struct<temperature: double, precipitation: double, humidity: double>"
+FAILURE_COLUMNS = ["request_id", "line", "target_time", "error"]
 SCORE_COLUMNS = ["request_id", "line", "target_time", "predicted_delay", "lower", "upper", "status", "run_id"]
 
 
@@ -36,16 +37,14 @@ def start_scoring(
 ) -> StreamingQuery:
     requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     checked = sc.validate_requests(requests, line_info, as_of)
-    values = model.values.persist()
-    quantiles = model.quantiles.persist()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            bad = batch.filter(F.col("error").isNotNull()).select("request_id", "line", "requested_for", "error")
+            bad = batch.filter(F.col("error").isNotNull()).select(*FAILURE_COLUMNS)
             bad.write.mode("overwrite").parquet(os.path.join(out_dir, "failures", f"batch={batch_id}"))
             ok = batch.filter(F.col("error").isNull()).select("request_id", "line", "target_time")
-            scored = sc.score_with_baseline(ok, values, model.fallback, quantiles, model.run_id).select(*SCORE_COLUMNS)
+            scored = sc.score_with_baseline(ok, model.values, model.fallback, model.quantiles, model.run_id).select(*SCORE_COLUMNS)
             scored.write.mode("overwrite").parquet(os.path.join(out_dir, "scores", f"batch={batch_id}"))
         finally:
             batch.unpersist()
@@ -60,4 +59,4 @@ def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_failures(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "failures")).select("request_id", "line", "requested_for", "error")
+    return spark.read.parquet(os.path.join(out_dir, "failures")).select(*FAILURE_COLUMNS)
