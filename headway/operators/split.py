@@ -85,3 +85,9 @@ def model_matrix(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
         *keep,
     )
+
+
+def per_line_split(positioned: DataFrame) -> DataFrame:
+    """Split every line's own series: ``_pos`` and ``_len`` give each row's place in it."""
+    train = F.col("_pos") < F.floor(F.col("_len") * 8 / 10)
+    return positioned.select("timestamp", "line", F.col("_pos").cast("long").alias("row_index"), F.when(train, "train").otherwise("test").alias("split"))

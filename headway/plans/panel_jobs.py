@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import features as feat
 from headway.operators import quality
+from headway.plans.series import with_positions
 from headway.session import new_output_dir
 from headway.sources.tables import PANEL_NAMES, Tables
 
@@ -27,6 +28,10 @@ def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.positioned(_clean(spark, data_dir, series_layout=True))
 
 
+def _positioned_with_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_positions(_clean(spark, data_dir), with_length=True)
+
+
 def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load job: validate the raw panel, quarantine bad rows with their reason,
     keep one row per (timestamp, line), store the validated panel, the
@@ -88,6 +93,19 @@ def collection_gaps(spark: SparkSession, data_dir: str, expected_interval_minute
     return gaps(_positioned(spark, data_dir), expected_interval_minutes).drop("_gap_us")
 
 
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from headway.operators.episodes import disruption_episodes as episodes
+
+    return episodes(_clean(spark, data_dir))
+
+
+def per_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's first 80% of rows by time are for training, the rest for testing."""
+    from headway.operators.split import per_line_split as split
+
+    return split(_positioned_with_length(spark, data_dir))
+
+
 def longest_gaps(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     from headway.operators.gaps import longest_gaps as top
 

@@ -298,6 +298,24 @@ SELECT timestamp, line, delay_minutes,
 FROM clean
 """
 
+PER_LINE_SPLIT_SQL = f"""
+WITH c AS ({CLEAN_OBSERVATIONS_SQL}), n AS (
+  SELECT timestamp, line, row_number() OVER (PARTITION BY line ORDER BY timestamp) - 1 AS row_index, count(*) OVER (PARTITION BY line) AS n FROM c)
+SELECT timestamp, line, row_index, CASE WHEN row_index < n * 8 // 10 THEN 'train' ELSE 'test' END AS split FROM n
+"""
+
+DISRUPTION_EPISODES_SQL = f"""
+WITH c AS ({CLEAN_OBSERVATIONS_SQL}), r AS (
+  SELECT *, status IS DISTINCT FROM 'Good Service' AS bad, lag(timestamp) OVER w AS before, lag(status IS DISTINCT FROM 'Good Service') OVER w AS bad_before,
+    lead(timestamp) OVER w AS after, lead(status) OVER w AS status_after FROM c WINDOW w AS (PARTITION BY line ORDER BY timestamp)),
+e AS (
+  SELECT *, sum(CASE WHEN bad_before AND timestamp - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (PARTITION BY line ORDER BY timestamp) AS episode
+  FROM r WHERE bad)
+SELECT line, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS n_readings, max(status) AS worst_status, max(delay_minutes) AS max_delay,
+  avg(delay_minutes) AS mean_delay, coalesce(bool_or(status_after = 'Good Service' AND after - timestamp <= INTERVAL 30 MINUTE), false) AS recovered
+FROM e GROUP BY line, episode
+"""
+
 QUALITY_SQL = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,
@@ -307,6 +325,8 @@ QUALITY_SQL = {
     "observation_summary": OBSERVATION_SUMMARY_SQL,
     "collection_gaps": COLLECTION_GAPS_SQL,
     "longest_gaps": LONGEST_GAPS_SQL,
+    "disruption_episodes": DISRUPTION_EPISODES_SQL,
+    "per_line_split": PER_LINE_SPLIT_SQL,
     "collection_progress": COLLECTION_PROGRESS_SQL,
     "leakage_audit": LEAKAGE_AUDIT_SQL,
     "missing_dimension_keys": MISSING_DIMENSION_KEYS_SQL,

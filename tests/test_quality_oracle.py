@@ -14,7 +14,7 @@ KEYS = {
     "profile_columns": ["column_name"], "duplicate_keys": ["timestamp", "line"], "quality_report": ["metric"], "status_distribution": ["status"],
     "line_coverage": ["line"], "collection_gaps": ["line", "gap_end"], "longest_gaps": ["rank"], "leakage_audit": ["line", "feature"],
     "missing_dimension_keys": ["missing_from", "key", "source"], "calendar_features": ["timestamp", "line"],
-    "fill_missing_crowding": ["timestamp", "line"], "status_bands": ["timestamp", "line"], "feature_table": ["timestamp", "line"],
+    "fill_missing_crowding": ["timestamp", "line"], "status_bands": ["timestamp", "line"], "disruption_episodes": ["line", "started"], "per_line_split": ["timestamp", "line"], "feature_table": ["timestamp", "line"],
 }
 
 
