@@ -257,10 +257,7 @@ def feature_table(panel: DataFrame, line_info: DataFrame, cadence: Cadence | Non
     """
     pos = positioned(panel)
     if cadence is None:
-        # The cadence is an action; keep the positioned panel so the feature
-        # pass does not redo the cleaning and numbering.
-        pos = pos.persist()
-        cadence = infer_cadence(pos)
+        cadence = infer_cadence(positioned(panel.select(KEY, TIME)))
     net = network_stats(pos)
     builders = [
         lambda w: lag_columns(w, cadence),

@@ -77,7 +77,9 @@ def normalise_status(df: DataFrame, status_lookup: DataFrame, raw_col: str = "ra
 def crowding_value(payload: Column) -> Column:
     """0..1 crowding from one station payload (see ``station_crowding``)."""
     m = F.from_json(payload, "map<string,string>")
-    value = F.element_at(m, F.lit(CROWDING_KEY)).try_cast("double")
+    # parsed as a number, so that a number in quotes or "NaN" is no value
+    number = F.from_json(payload, f"struct<{CROWDING_KEY}: double>", {"allowNonNumericNumbers": "false"})
+    value = number.getField(CROWDING_KEY)
     has_key = F.map_contains_key(m, F.lit(CROWDING_KEY))
     scaled = F.round(clip(value / F.lit(100.0), 0.0, 1.0), 3)
     return F.when(m.isNull() | (F.size(m) == 0), F.lit(None).cast("double")).when(has_key, scaled).otherwise(F.lit(0.0))

@@ -32,6 +32,7 @@ BOOSTED_PARAMS = dict(maxIter=50, stepSize=0.1, maxDepth=3, minInstancesPerNode=
 FOREST_SPACE = dict(numTrees=list(range(10, 55, 5)), maxDepth=[4, 6, 8, 10])
 FOREST_DRAWS = 20
 DEFAULT_SEED = 42
+MIN_FIT_PARTITIONS, FIT_PARTITION_ROWS = 8, 250_000
 
 
 # ------------------------------------------------------------ baselines
@@ -220,8 +221,13 @@ def tree_pipeline_for(numeric: list[str], lines_as_category: bool, estimator) ->
     return Pipeline(stages=stages)
 
 
-def deterministic_input(df: DataFrame, partitions: int = 8) -> DataFrame:
-    """Fix partition contents and row order so seeded sampling repeats exactly."""
+def deterministic_input(df: DataFrame) -> DataFrame:
+    """Fix partition contents and row order so seeded sampling repeats exactly.
+
+    The number of partitions follows the number of rows alone, so the same data
+    are dealt the same way on any cluster.
+    """
+    partitions = max(MIN_FIT_PARTITIONS, -(-df.count() // FIT_PARTITION_ROWS))
     return df.repartition(partitions, "timestamp", "line").sortWithinPartitions("timestamp", "line")
 
 

@@ -206,11 +206,12 @@ def score_with_baseline(rows: DataFrame, values: DataFrame, fallback: float, qua
 
 
 def horizon_rows(line_info: DataFrame, now: dt.datetime, hours: float = 24, interval_minutes: int = 60) -> DataFrame:
-    """Each line at now + i * interval for i = 1 .. floor(hours * 60 / interval)."""
+    """Each line at now + i * interval for i = 1 .. floor(hours * 60 / interval); no rows if that is 0."""
     steps = int(math.floor(hours * 60 / interval_minutes))
     base = F.lit(now).cast("timestamp_ntz")
+    numbers = F.slice(F.sequence(F.lit(0), F.lit(max(steps, 0))), 2, max(steps, 0))
     return line_info.select("line").distinct().select(
-        "line", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_i")
+        "line", F.explode(numbers).alias("_i")
     ).select("line", F.timestamp_add("MINUTE", F.col("_i") * F.lit(interval_minutes), base).alias("target_time"))
 
 

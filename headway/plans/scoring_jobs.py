@@ -18,9 +18,15 @@ from headway.sources import model_store
 from headway.sources.tables import Tables
 
 
-def validate_requests(spark: SparkSession, data_dir: str, as_of: dt.datetime = sc.DEFAULT_AS_OF) -> DataFrame:
+def validate_requests(spark: SparkSession, data_dir: str, as_of: dt.datetime = sc.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Check every request; the numbers requested, valid and failed are stored beside the result."""
+    out = out_dir or new_output_dir(spark, "validation")
     t = Tables(spark, data_dir)
-    return sc.validate_requests(t.requests, t.line_info, as_of).select("request_id", "line", "target_time", "error")
+    checked = sc.validate_requests(t.requests, t.line_info, as_of).select("request_id", "line", "target_time", "error")
+    checked.write.parquet(os.path.join(out, "checked"))
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    sc.request_counts(checked).write.parquet(os.path.join(out, "counts"))
+    return checked
 
 
 def _valid(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
@@ -66,7 +72,8 @@ def score_requests(spark: SparkSession, data_dir: str, as_of: dt.datetime = sc.D
     t = Tables(spark, data_dir)
     model_path = train_scoring_model(spark, data_dir, os.path.join(out, "model"))
     m = model_store.load_model(spark, model_path)
-    checked = sc.validate_requests(t.requests, t.line_info, as_of).persist()
+    sc.validate_requests(t.requests, t.line_info, as_of).write.mode("overwrite").parquet(os.path.join(out, "checked"))
+    checked = spark.read.parquet(os.path.join(out, "checked"))
     checked.filter(F.col("error").isNotNull()).select("request_id", "line", "requested_for", "error").write.mode("overwrite").parquet(
         os.path.join(out, "failures")
     )

@@ -19,6 +19,7 @@ from headway.operators import linear
 from headway.operators import models as md
 from headway.operators import quality
 from headway.operators import split as sp
+from headway.operators.scoring import last_values
 from headway.plans.model_jobs import materialise, prepared_matrix
 from headway.plans.series import with_global_index
 from headway.session import new_output_dir
@@ -119,7 +120,7 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
         F.lit(run_id).alias("run_id"), "timestamp", "line", F.col("target").alias("actual"), "pred_naive", "pred_ridge", F.col("pred_best").cast("double")
     )
     run_store.store_run_table(preds, out, "predictions")
-    stored = run_store.read_run_table(spark, out, run_id, "predictions").persist()
+    stored = run_store.read_run_table(spark, out, run_id, "predictions")
     run_store.store_run_table(ev.model_comparison(stored).withColumn("run_id", F.lit(run_id)), out, "metrics")
     q = ev.residual_quantiles(stored, "pred_best")
     run_store.store_run_table(q.withColumn("run_id", F.lit(run_id)), out, "residual_quantiles")
@@ -134,6 +135,14 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
         os.path.join(models, "boosted"),
     )
     save_linear(ridge.fit, q, run_id, cadence.periods_per_hour, os.path.join(models, "ridge"))
+    values, mean = last_values(sp.split_with_segments(panel).filter(F.col("split") == "train"))
+    model_store.save_model(
+        model_store.StoredModel(
+            kind="last_value", numeric_features=list(sp.NUMERIC_FEATURES), categorical_features=list(sp.CATEGORICAL_FEATURES), quantiles=q,
+            run_id=run_id, periods_per_hour=cadence.periods_per_hour, values=values, fallback=float(mean.first()["value"] or 0.0),
+        ),
+        os.path.join(models, "last_value"),
+    )
     return stored.select("timestamp", "line", "actual", "pred_naive", "pred_ridge", "pred_best", "run_id")
 
 
@@ -221,6 +230,11 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, seed: int = md.DE
     return spark.createDataFrame(rows, "name string, n_features int, mae double, rmse double, r2 double, mae_reduction_pct double")
 
 
+def learning_sizes(n: int) -> list[int]:
+    """Rows in each tenth of ``n`` rows, counted in whole numbers, at least ``MIN_LEARNING_ROWS`` where there are so many."""
+    return [min(n, max(MIN_LEARNING_ROWS, i * n // 10)) for i in range(1, 11)]
+
+
 def learning_curve(spark: SparkSession, data_dir: str, model: str = "mean", seed: int = md.DEFAULT_SEED) -> DataFrame:
     """Fit on the earliest 10%, 20% .. 100% of training rows (at least 10) and
     report train and test MAE, convergence and a bias/variance diagnosis.
@@ -232,7 +246,7 @@ def learning_curve(spark: SparkSession, data_dir: str, model: str = "mean", seed
     train = with_global_index(m.filter(F.col("split") == "train").drop("row_index"), name="_li")
     test = m.filter(F.col("split") == "test")
     n = train.count()
-    sizes = [min(n, max(MIN_LEARNING_ROWS, int(np.floor(f * n)))) for f in LEARNING_FRACTIONS]
+    sizes = learning_sizes(n)
     y = F.col("target")
     if model == "mean":
         r = train.agg(*[F.avg(F.when(F.col("_li") < k, y)).alias(f"m{i}") for i, k in enumerate(sizes)]).first()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +42,9 @@ def write_partitioned_panel(panel: DataFrame, path: str) -> None:
     Dynamic partition overwrite makes a rewrite of the same days idempotent and
     leaves other days untouched; readers filtering on dates prune partitions.
     """
-    spark = panel.sparkSession
     out = panel.select(*PANEL_NAMES, F.to_date("timestamp").alias("obs_date"))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # rebalancing splits a large day over several tasks and files
+    out.hint("rebalance", "obs_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("obs_date").parquet(path)
 
 
 def read_partitioned_panel(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
@@ -62,7 +55,3 @@ def read_partitioned_panel(spark: SparkSession, path: str, start=None, end=None)
     if end is not None:
         df = df.filter(F.col("obs_date") <= F.lit(end))
     return df.select(*PANEL_NAMES, "obs_date")
-
-
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts)
