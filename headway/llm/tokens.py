@@ -13,8 +13,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-MAX_RUNS = 1_000_000
-"""Distinct runs that one worker remembers (about 150 MB); the memory starts afresh beyond it."""
+MAX_RUNS = 600_000
+"""Distinct runs that one worker remembers (about 100 MB); the memory starts afresh beyond it."""
 BATCH_CHARS = 1_000_000
 """Texts are tokenized together up to this size; a longer text is a batch of its own."""
 
