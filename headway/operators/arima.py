@@ -1,141 +1,92 @@
 """Per-line seasonal autoregressive baseline, fitted and forecast at scale.
 
-Model per line, on its training delays in time order (rows, not time):
-
-* at least ``MIN_SEASONAL_ROWS`` rows: seasonal AR on the doubly differenced
-  series ``w_t = (1 - B)(1 - B^24) y_t``:
-  ``w_t = a1 w_{t-1} + a24 w_{t-24} + a25 w_{t-25}`` (the multiplicative
-  SAR(1)x(1)_24 with its cross term left free, so the fit is linear);
-* at least 3 rows: AR(1) on first differences, ``d_t = a d_{t-1}``;
-* otherwise the line's mean (or the overall training mean).
-
-Moving-average terms are not fitted: they would need a sequential residual
-pass over each series.  The fit is least squares from per-line sums of
-products (one partially-combined aggregation over rows whose lags come from
-the chunked past-only windows).  Forecasting the whole test span is a linear
-recurrence on the last 50 values; it is cut into blocks of ``BLOCK_ROWS``
-steps whose start states are matrix powers of the one-step map, so each block
-runs in its own task and no task holds a whole series.  Forecasts are
-clipped at 0.
+Model per line, on its training delays in time order (rows, not time), with
+``d`` a delay's distance from the line's mean and ``s`` the season in rows:
+
+* at least two seasons of rows: ``d_t = a d_{t-1} + b d_{t-s}``;
+* at least 3 rows: ``d_t = a d_{t-1}``;
+* otherwise the line's mean, or the mean of all training rows for a line
+  without any.
+
+Coefficients come from least squares over per-line covariances.  Where
+``|a| + |b|`` exceeds ``MOST_PERSISTENCE`` both are scaled down to it, so every
+forecast returns to the line's mean and none can run away.
+
+The test span of a line is cut into blocks.  A block needs only the line's
+last season of training delays and its own start: the state at the start is a
+matrix power of the one-step map, worked out in the block's own task.
+Forecasts are clipped at 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.plans.series import past_window, with_positions
 
 SEASON = 24
-MIN_SEASONAL_ROWS = 50
-LAGS = 2 * SEASON + 2  # y lags needed for w_{t-25}
-STATE = LAGS  # y_t .. y_{t-49}, plus a constant 1
+MOST_PERSISTENCE = 0.98
 BLOCK_ROWS = 4096
 
 
-def _w(y: dict[int, Column], k: int) -> Column:
-    return y[k] - y[k + 1] - y[k + SEASON] + y[k + SEASON + 1]
-
-
-def fit_statistics(train: DataFrame) -> DataFrame:
-    """Per line: row count, mean, and sums of products for both AR fits."""
+def fit(train: DataFrame, season: int = SEASON) -> DataFrame:
+    """Per line: the model used, its mean, both coefficients and the last
+    ``season`` delays as distances from the mean, newest first."""
     pos = with_positions(train.select("timestamp", "line", "delay_minutes"), with_length=True)
-
-    def cols(w):
-        return {f"_y{k}": F.lag("delay_minutes", k).over(w) for k in range(1, LAGS + 1)}
-
-    lagged = past_window(pos, cols, LAGS)
-    y = {0: F.col("delay_minutes"), **{k: F.col(f"_y{k}") for k in range(1, LAGS + 1)}}
-    w0, w1, w24, w25 = _w(y, 0), _w(y, 1), _w(y, SEASON), _w(y, SEASON + 1)
-    d0, d1 = y[0] - y[1], y[1] - y[2]
-    seas = [w1, w24, w25]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("delay_minutes").alias("mean"), F.count(d1).alias("nd")]
-    aggs += [F.sum(d0 * d1).alias("d01"), F.sum(d1 * d1).alias("d11")]
-    aggs += [F.sum(seas[i] * seas[j]).alias(f"s{i}{j}") for i in range(3) for j in range(i, 3)]
-    aggs += [F.sum(seas[i] * w0).alias(f"r{i}") for i in range(3)]
-    aggs += [F.count(w25).alias("nw")]
-    return lagged.groupBy("line").agg(*aggs)
-
-
-def coefficients(stats: list, fallback: float) -> dict[str, tuple[str, np.ndarray]]:
-    """Per line: the model used and its one-step map (a 51 x 51 matrix)."""
-    out = {}
-    for r in stats:
-        m = np.zeros((STATE + 1, STATE + 1))
-        m[1:STATE, 0:STATE - 1] = np.eye(STATE - 1)  # shift y_t .. y_{t-48} down
-        m[STATE, STATE] = 1.0
-        kind = "mean"
-        if r["n"] >= MIN_SEASONAL_ROWS and r["nw"] and r["nw"] >= 3:
-            a = np.array([[r["s00"], r["s01"], r["s02"]], [r["s01"], r["s11"], r["s12"]], [r["s02"], r["s12"], r["s22"]]], dtype=float)
-            b = np.array([r["r0"], r["r1"], r["r2"]], dtype=float)
-            coef = np.linalg.lstsq(a, b, rcond=None)[0]
-            # y_{t+1} = y_t + y_{t-23} - y_{t-24} + w_{t+1};  w_{t+1} = a1 w_t + a24 w_{t-23} + a25 w_{t-24}
-            row = np.zeros(STATE + 1)
-            row[[0, SEASON - 1, SEASON]] += [1.0, 1.0, -1.0]
-            for c, lag in zip(coef, (0, SEASON - 1, SEASON)):
-                row[[lag, lag + 1, lag + SEASON, lag + SEASON + 1]] += c * np.array([1.0, -1.0, -1.0, 1.0])
-            m[0] = row
-            kind = "seasonal_ar"
-        elif r["n"] >= 3 and r["d11"]:
-            a1 = r["d01"] / r["d11"]
-            m[0, 0], m[0, 1] = 1.0 + a1, -a1
-            kind = "ar1_diff"
-        else:
-            m[0, STATE] = r["mean"] if r["mean"] is not None else fallback
-            m[0, :STATE] = 0.0
-            kind = "mean"
-        out[r["line"]] = (kind, m)
-    return out
-
-
-def forecast(train: DataFrame, test: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    lagged = past_window(pos, lambda w: {"_y1": F.lag("delay_minutes", 1).over(w), "_ys": F.lag("delay_minutes", season).over(w)}, season)
+    y, y1, ys = F.col("delay_minutes"), F.col("_y1"), F.col("_ys")
+    y1s = F.when(ys.isNotNull(), y1)
+    newest = F.when(F.col("_pos") >= F.col("_len") - season, F.struct("_pos", "delay_minutes"))
+    sums = lagged.groupBy("line").agg(
+        F.count(y).alias("n"), F.avg(y).alias("mean"), F.sort_array(F.collect_list(newest), asc=False)["delay_minutes"].alias("newest"),
+        F.covar_pop(y1, y).alias("c01"), F.var_pop(y1).alias("v1"),
+        F.covar_pop(y1s, y).alias("s01"), F.covar_pop(ys, y).alias("s0s"), F.covar_pop(y1s, ys).alias("s1s"),
+        F.var_pop(y1s).alias("sv1"), F.var_pop(ys).alias("svs"),
+    )
+    seasonal = F.col("n") >= 2 * season
+    det = F.expr("sv1 * svs - s1s * s1s")
+    a = F.when(seasonal, F.try_divide(F.expr("s01 * svs - s0s * s1s"), det)).when(F.col("n") >= 3, F.try_divide("c01", "v1"))
+    b = F.when(seasonal, F.try_divide(F.expr("s0s * sv1 - s01 * s1s"), det))
+    free = sums.withColumns({"a": F.coalesce(a, F.lit(0.0)), "b": F.coalesce(b, F.lit(0.0))})
+    shrink = F.lit(MOST_PERSISTENCE) / F.greatest(F.abs("a") + F.abs("b"), F.lit(MOST_PERSISTENCE))
+    return free.select(
+        "line", F.when(seasonal, "seasonal_ar").when(F.col("n") >= 3, "ar1").otherwise("mean").alias("model"), "mean",
+        (F.col("a") * shrink).alias("a"), (F.col("b") * shrink).alias("b"),
+        F.transform("newest", lambda v: v - F.col("mean")).alias("recent"),
+    )
+
+
+def forecast(train: DataFrame, test: DataFrame, season: int = SEASON, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Forecast every test row of each line from its training series."""
-    spark = train.sparkSession
-    stats = fit_statistics(train).collect()  # one row per line
-    fallback = train.agg(F.avg("delay_minutes")).first()[0] or 0.0
-    maps = coefficients(stats, fallback)
-    tail_rows = with_positions(train.select("timestamp", "line", "delay_minutes"), with_length=True).filter(F.col("_pos") >= F.col("_len") - STATE)
-    tails: dict[str, list] = {}
-    for r in tail_rows.select("line", "_pos", "delay_minutes").collect():  # at most 50 per line
-        tails.setdefault(r["line"], []).append((r["_pos"], r["delay_minutes"]))
-    tpos = with_positions(test.select("timestamp", "line", F.col("delay_minutes").alias("actual")), with_length=True)
-    horizons = {r["line"]: int(r["h"]) for r in tpos.groupBy("line").agg(F.max("_len").alias("h")).collect()}  # one per line
-    states = []
-    for line, h in horizons.items():
-        kind, m = maps.get(line, ("mean", None))
-        if m is None:
-            m = np.zeros((STATE + 1, STATE + 1))
-            m[1:STATE, 0:STATE - 1] = np.eye(STATE - 1)
-            m[STATE, STATE] = 1.0
-            m[0, STATE] = fallback
-        s = np.zeros(STATE + 1)
-        s[STATE] = 1.0
-        vals = [v for _, v in sorted(tails.get(line, []), reverse=True)]
-        last = vals[0] if vals else fallback
-        for i in range(STATE):
-            s[i] = vals[i] if i < len(vals) else (vals[-1] if vals else last)
-        step = np.linalg.matrix_power(m, block_rows)
-        for b in range((h + block_rows - 1) // block_rows):
-            states.append((line, b, kind, s.tolist(), m[0].tolist()))
-            s = step @ s
-    st = spark.createDataFrame(states, "line string, _block long, model string, _state array<double>, _row array<double>")
-    rows = tpos.withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows))).join(st, ["line", "_block"])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        s = np.array(pdf["_state"].iloc[0], dtype=float)
-        row = np.array(pdf["_row"].iloc[0], dtype=float)
-        start = int(pdf["_block"].iloc[0]) * block_rows
-        need = int(pdf["_pos"].max()) - start + 1
-        preds = np.empty(need)
-        for k in range(need):
-            nxt = float(row @ s)
-            s = np.concatenate([[nxt], s[: STATE - 1], [1.0]])
-            preds[k] = nxt
-        p = preds[pdf["_pos"].to_numpy() - start]
-        return pd.DataFrame({"timestamp": pdf["timestamp"], "line": pdf["line"], "actual": pdf["actual"], "prediction": np.maximum(p, 0.0), "model": pdf["model"]})
-
-    schema = "timestamp timestamp_ntz, line string, actual double, prediction double, model string"
-    return rows.groupBy("line", "_block").applyInPandas(run, schema)
+    rows = with_positions(test.select("timestamp", "line", F.col("delay_minutes").alias("actual")), with_length=True)
+    overall = train.agg(F.coalesce(F.avg("delay_minutes"), F.lit(0.0)).alias("_overall"))
+    spans = rows.groupBy("line").agg(F.max("_len").alias("_len")).join(fit(train, season), "line", "left").crossJoin(F.broadcast(overall))
+    blocks = spans.select(
+        "line", F.coalesce("model", F.lit("mean")).alias("model"), F.coalesce("mean", "_overall").alias("mean"),
+        F.coalesce("a", F.lit(0.0)).alias("a"), F.coalesce("b", F.lit(0.0)).alias("b"), F.coalesce("recent", F.array().cast("array<double>")).alias("recent"),
+        "_len", F.explode(F.sequence(F.lit(0), F.col("_len") - 1, F.lit(block_rows))).alias("_start"),
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False, name=None):
+                line, model, mean, a, b, recent, length, start = r
+                step = np.eye(season, k=-1)
+                step[0, 0] += a
+                step[0, season - 1] += b
+                state = np.zeros(season)
+                state[: len(recent)] = recent
+                path = (np.linalg.matrix_power(step, start) @ state)[::-1].tolist()
+                count = min(block_rows, length - start)
+                for k in range(count):
+                    path.append(a * path[-1] + b * path[k])
+                values = np.maximum(mean + np.array(path[season:]), 0.0)
+                yield pd.DataFrame({"line": line, "_pos": np.arange(start, start + count), "prediction": values, "model": model})
+
+    paths = blocks.mapInPandas(run, "line string, _pos long, prediction double, model string")
+    return rows.join(paths, ["line", "_pos"]).select("timestamp", "line", "actual", "prediction", "model")

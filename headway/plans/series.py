@@ -11,8 +11,8 @@ task, and one series may hold a large share of all rows.  Here:
   and copies the last ``lookback`` rows of a chunk into the next one as
   context, so row-frame windows over ``(series, chunk)`` are exact while no
   task holds more than ``chunk_rows + lookback`` rows of one series.
-* ``with_global_index`` numbers all rows in (time, key) order the same way,
-  with buckets of time instead of series.
+* ``with_global_index`` numbers all rows in (time, key) order from a
+  range-partitioned sort and the row counts of its ranges.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.time import epoch_micros
+from headway.session import shared_dir
 
 DEFAULT_BUCKET_MINUTES = 60
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -104,21 +105,18 @@ def past_window(
     return out.filter(~F.col("_ctx")).drop("_chunk", "_ctx")
 
 
-def with_global_index(
-    df: DataFrame, time: str = "timestamp", tie: str = "line", bucket_minutes: int = DEFAULT_BUCKET_MINUTES, name: str = "row_index"
-) -> DataFrame:
-    """Add a 0-based index over all rows ordered by (time, tie) without a single-partition sort.
+def with_global_index(df: DataFrame, time: str = "timestamp", tie: str = "line", name: str = "row_index") -> DataFrame:
+    """Add a 0-based index over all rows ordered by (time, tie).
 
-    Rows are counted per time bucket; running totals over that small table give
-    each bucket's offset, and ``row_number`` within the bucket completes the index.
+    The sort deals the rows into ranges of (time, tie), so the lines of one
+    timestamp may span several tasks.  Each row notes its range and its place in
+    it; the checkpoint keeps both fixed, and the row counts of the earlier
+    ranges (one number per range) complete the index.
     """
-    b = df.withColumn("_gbucket", _bucket(time, bucket_minutes))
-    counts = b.groupBy("_gbucket").agg(F.count(F.lit(1)).alias("_n"))
-    wk = Window.orderBy("_gbucket").rowsBetween(Window.unboundedPreceding, -1)
-    # The count table has one row per non-empty time bucket: small, so the
-    # running total over it is cheap even though it is not partitioned.
-    offsets = counts.select("_gbucket", F.coalesce(F.sum("_n").over(wk), F.lit(0)).alias("_goffset"))
-    wb = Window.partitionBy("_gbucket").orderBy(time, tie)
-    return b.join(offsets, "_gbucket").select(
-        *[F.col(c) for c in df.columns], (F.col("_goffset") + F.row_number().over(wb) - 1).cast("long").alias(name)
-    )
+    shared_dir(df.sparkSession)
+    placed = df.orderBy(time, tie).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    task, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    counts = placed.groupBy(task.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), task == F.col("_range")).select(*df.columns, (F.col("_offset") + place).alias(name))

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators import arima
 from headway.operators import evaluation as ev
 from headway.operators import explain as ex
 from headway.operators import features as feat
@@ -20,7 +21,7 @@ from headway.operators import models as md
 from headway.operators import quality
 from headway.operators import split as sp
 from headway.operators.scoring import last_values
-from headway.plans.model_jobs import materialise, prepared_matrix
+from headway.plans.model_jobs import materialise, prepared_matrix, split_panel
 from headway.plans.series import with_global_index
 from headway.session import new_output_dir
 from headway.sources import model_store, run_store
@@ -280,21 +281,7 @@ def learning_curve(spark: SparkSession, data_dir: str, model: str = "mean", seed
 
 
 def per_series_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal autoregressive baseline per line over the whole test span."""
-    from headway.operators import arima
-    from headway.plans.model_jobs import split_panel
-
+    """Seasonal autoregressive baseline per line over the whole test span; a season is one day of rows."""
     rows = split_panel(spark, data_dir).filter(F.col("delay_minutes").isNotNull())
-    arima_ship()
-    return arima.forecast(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test"))
-
-
-def arima_ship() -> None:
-    """Send the forecasting kernel to Python workers with the task."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    from headway.operators import arima
-
-    cloudpickle.register_pickle_by_value(sys.modules[arima.__name__])
+    season = max(2, feat.infer_cadence(feat.positioned(rows.select("line", "timestamp"))).rows(24))
+    return arima.forecast(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test"), season)
