@@ -139,18 +139,20 @@ def history_as_of(valid: DataFrame, panel: DataFrame, cadence: feat.Cadence) ->
 
 def request_weather(valid: DataFrame, climate: DataFrame) -> DataFrame:
     """Forecast weather, or the month's climate normals when no forecast was
-    given; a forecast with empty fields fills them with fixed defaults."""
+    given (January's if the month has none); a forecast with empty fields fills
+    them with fixed defaults."""
     cn = climate.select(F.col("month").alias("_cm"), F.col("temp_c").alias("_ct"), F.col("precipitation_mm").alias("_cp"), F.col("humidity").alias("_ch"))
-    j = valid.withColumn("_m", F.month("target_time")).join(F.broadcast(cn), F.col("_m") == F.col("_cm"), "left")
+    january = cn.filter(F.col("_cm") == 1).agg(F.max("_ct").alias("_jt"), F.max("_cp").alias("_jp"), F.max("_ch").alias("_jh"))
+    j = valid.withColumn("_m", F.month("target_time")).join(cn, F.col("_m") == F.col("_cm"), "left").crossJoin(F.broadcast(january))
     wf = F.col("weather_forecast")
     none = wf.isNull()
     return j.withColumns(
         {
-            "temp_c": F.when(none, F.col("_ct")).otherwise(F.coalesce(wf.getField("temperature"), F.lit(MISSING_TEMP))),
-            "precipitation_mm": F.when(none, F.col("_cp")).otherwise(F.coalesce(wf.getField("precipitation"), F.lit(MISSING_PRECIP))),
-            "humidity": F.when(none, F.col("_ch")).otherwise(F.coalesce(wf.getField("humidity"), F.lit(MISSING_HUMIDITY))),
+            "temp_c": F.when(none, F.coalesce("_ct", "_jt")).otherwise(F.coalesce(wf.getField("temperature"), F.lit(MISSING_TEMP))),
+            "precipitation_mm": F.when(none, F.coalesce("_cp", "_jp")).otherwise(F.coalesce(wf.getField("precipitation"), F.lit(MISSING_PRECIP))),
+            "humidity": F.when(none, F.coalesce("_ch", "_jh")).otherwise(F.coalesce(wf.getField("humidity"), F.lit(MISSING_HUMIDITY))),
         }
-    ).drop("_m", "_cm", "_ct", "_cp", "_ch")
+    ).drop("_m", "_cm", "_ct", "_cp", "_ch", "_jt", "_jp", "_jh")
 
 
 def request_crowding(hour: Column, is_weekend: Column) -> Column:
@@ -176,6 +178,23 @@ def request_features(valid: DataFrame, history: DataFrame, line_info: DataFrame,
     return r.select("request_id", "line", "target_time", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES])
 
 
+def feature_gaps(rows: DataFrame, features: list[str]) -> DataFrame:
+    """(feature, requests): the model features that requests lack, and how many lack them."""
+    lacking = [F.count_if(F.col(c).isNull() if c in rows.columns else F.lit(True)).alias(c) for c in features]
+    return rows.agg(*lacking).unpivot([], features, "feature", "requests").filter(F.col("requests") > 0)
+
+
+def with_residual_quantiles(rows: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """Add ``_q025`` and ``_q975``: the line's residual quantiles, else the overall
+    row's (line NULL), else +/-2.94."""
+    per_line = quantiles.filter(F.col("line").isNotNull()).select(F.col("line").alias("_ql"), F.col("q025").alias("_lq025"), F.col("q975").alias("_lq975"))
+    overall = quantiles.filter(F.col("line").isNull()).agg(F.max("q025").alias("_gq025"), F.max("q975").alias("_gq975"))
+    j = rows.join(per_line, F.col("line") == F.col("_ql"), "left").crossJoin(F.broadcast(overall))
+    return j.withColumns(
+        {"_q025": F.coalesce("_lq025", "_gq025", F.lit(-DEFAULT_INTERVAL)), "_q975": F.coalesce("_lq975", "_gq975", F.lit(DEFAULT_INTERVAL))}
+    ).drop("_ql", "_lq025", "_lq975", "_gq025", "_gq975")
+
+
 def score_with_baseline(rows: DataFrame, values: DataFrame, fallback: float, quantiles: DataFrame, run_id: str | None) -> DataFrame:
     """Scores from a per-line value model and residual quantiles.
 
@@ -183,26 +202,19 @@ def score_with_baseline(rows: DataFrame, values: DataFrame, fallback: float, qua
     use the line's quantiles, else the overall row (line NULL), else +/-2.94.
     Rounded to 2 decimals.
     """
-    q_line = quantiles.filter(F.col("line").isNotNull()).select(F.col("line").alias("_ql"), F.col("q025").alias("_lq025"), F.col("q975").alias("_lq975"))
-    q_all = quantiles.filter(F.col("line").isNull()).select(F.col("q025").alias("_gq025"), F.col("q975").alias("_gq975"))
-    q_all = q_all.unionByName(rows.sparkSession.createDataFrame([(None, None)], "_gq025 double, _gq975 double")).agg(
-        F.max("_gq025").alias("_gq025"), F.max("_gq975").alias("_gq975")
-    )
     v = values.select(F.col("line").alias("_vl"), F.col("value").alias("_v"))
-    j = rows.join(v, F.col("line") == F.col("_vl"), "left").join(q_line, F.col("line") == F.col("_ql"), "left").crossJoin(F.broadcast(q_all))
+    j = with_residual_quantiles(rows.join(v, F.col("line") == F.col("_vl"), "left"), quantiles)
     p = F.greatest(F.coalesce(F.col("_v"), F.lit(float(fallback))), F.lit(0.0))
-    q025 = F.coalesce("_lq025", "_gq025", F.lit(-DEFAULT_INTERVAL))
-    q975 = F.coalesce("_lq975", "_gq975", F.lit(DEFAULT_INTERVAL))
     j = j.withColumn("_p", p)
     return j.withColumns(
         {
             "predicted_delay": F.round(F.col("_p"), 2),
-            "lower": F.round(F.greatest(F.col("_p") + q025, F.lit(0.0)), 2),
-            "upper": F.round(F.greatest(F.col("_p") + q975, F.lit(0.0)), 2),
+            "lower": F.round(F.greatest(F.col("_p") + F.col("_q025"), F.lit(0.0)), 2),
+            "upper": F.round(F.greatest(F.col("_p") + F.col("_q975"), F.lit(0.0)), 2),
             "status": three_band(F.col("_p")),
             "run_id": F.lit(run_id).cast("string"),
         }
-    ).drop("_vl", "_v", "_ql", "_lq025", "_lq975", "_gq025", "_gq975", "_p")
+    ).drop("_vl", "_v", "_q025", "_q975", "_p")
 
 
 def horizon_rows(line_info: DataFrame, now: dt.datetime, hours: float = 24, interval_minutes: int = 60) -> DataFrame:

@@ -16,7 +16,7 @@ from headway.operators import features as feat
 from headway.operators import quality
 from headway.plans.series import with_positions
 from headway.session import new_output_dir
-from headway.sources.tables import PANEL_NAMES, Tables
+from headway.sources.tables import PANEL_NAMES, Tables, append_csv_panel, read_csv_panel
 
 
 def _clean(spark: SparkSession, data_dir: str, series_layout: bool = False) -> DataFrame:
@@ -40,12 +40,26 @@ def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
     Raises ``PanelValidationError`` when a required column is missing.
     """
     t = Tables(spark, data_dir)
-    res = quality.clean_panel(t.observations, t.line_info)
-    out = out_dir or new_output_dir(spark, "clean_observations")
+    return _store_clean(t.observations, t.line_info, out_dir or new_output_dir(spark, "clean_observations"))
+
+
+def _store_clean(observations: DataFrame, line_info: DataFrame, out: str) -> DataFrame:
+    res = quality.clean_panel(observations, line_info)
     res.rule_counts.write.mode("overwrite").parquet(os.path.join(out, "rule_counts"))
     res.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     res.panel.write.mode("overwrite").parquet(os.path.join(out, "panel"))
-    return spark.read.parquet(os.path.join(out, "panel")).select(*PANEL_NAMES)
+    return observations.sparkSession.read.parquet(os.path.join(out, "panel")).select(*PANEL_NAMES)
+
+
+def reload_csv_panel(spark: SparkSession, data_dir: str, batches: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Exchange job: write the raw panel as CSV in appended batches, load it from
+    there alone and validate it as ``clean_observations`` does."""
+    out = out_dir or new_output_dir(spark, "csv_panel")
+    t = Tables(spark, data_dir)
+    batch = F.pmod(F.xxhash64("timestamp", "line"), F.lit(batches))
+    for i in range(batches):
+        append_csv_panel(t.observations.filter(batch == i), os.path.join(out, "csv"))
+    return _store_clean(read_csv_panel(spark, os.path.join(out, "csv")), t.line_info, out)
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.status import three_band
 from headway.operators import evaluation as ev
 from headway.operators import features as feat
+from headway.operators import linear
 from headway.operators import scoring as sc
 from headway.operators.split import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from headway.plans import training_jobs
 from headway.plans.panel_jobs import _clean
 from headway.session import new_output_dir
 from headway.sources import model_store
@@ -93,3 +96,46 @@ def forecast_horizon(
     rows = sc.horizon_rows(t.line_info, now, hours, interval_minutes)
     scored = sc.score_with_baseline(rows, m.values, m.fallback, m.quantiles, m.run_id)
     return scored.select("line", "target_time", "predicted_delay", "lower", "upper", "status")
+
+
+def score_with_run(
+    spark: SparkSession, data_dir: str, run_dir: str, run_id: str, as_of: dt.datetime = sc.DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Serving job: forecast every valid request with the ridge and boosted models
+    that a training run stored under ``run_dir``; nothing is fitted again.
+
+    Stored beside the result: invalid requests with their reason (``failures``),
+    the requests' feature rows (``features``) and the model features that some
+    requests lack (``feature_gaps``; they count as 0, as in training).
+    """
+    out = out_dir or new_output_dir(spark, "serving")
+    t = Tables(spark, data_dir)
+    models = os.path.join(run_dir, "models", run_id)
+    boosted = model_store.load_model(spark, os.path.join(models, "boosted"))
+    ridge, _ = training_jobs.load_linear(spark, os.path.join(models, "ridge"))
+
+    sc.validate_requests(t.requests, t.line_info, as_of).write.parquet(os.path.join(out, "checked"))
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    checked.filter(F.col("error").isNotNull()).select("request_id", "line", "requested_for", "error").write.parquet(os.path.join(out, "failures"))
+    valid = checked.filter(F.col("error").isNull())
+    history = sc.history_as_of(valid, _clean(spark, data_dir), feat.Cadence(None, boosted.periods_per_hour))
+    sc.request_features(valid, history, t.line_info, t.holidays, t.climate_normals).write.parquet(os.path.join(out, "features"))
+    rows = spark.read.parquet(os.path.join(out, "features"))
+    names = list(dict.fromkeys(boosted.numeric_features + ridge.columns))
+    sc.feature_gaps(rows, names).write.parquet(os.path.join(out, "feature_gaps"))
+
+    rows = rows.select("request_id", "line", "target_time", *[(F.coalesce(c, F.lit(0.0)) if c in rows.columns else F.lit(0.0)).alias(c) for c in names])
+    scored = boosted.pipeline.transform(linear.with_prediction(rows, ridge, "_ridge"))
+    best = F.greatest(F.col("prediction"), F.lit(0.0))
+    return sc.with_residual_quantiles(scored, boosted.quantiles).select(
+        "request_id", "line", "target_time", F.greatest(F.col("_ridge"), F.lit(0.0)).alias("pred_ridge"), best.alias("pred_best"),
+        F.greatest(best + F.col("_q025"), F.lit(0.0)).alias("lower"), F.greatest(best + F.col("_q975"), F.lit(0.0)).alias("upper"),
+        three_band(best).alias("status"), F.lit(run_id).alias("run_id"),
+    )
+
+
+def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a run on the collected panel, then serve the requests from it."""
+    run_dir, run_id = new_output_dir(spark, "training"), training_jobs.new_run_id()
+    training_jobs.train_run(spark, data_dir, run_dir, run_id)
+    return score_with_run(spark, data_dir, run_dir, run_id)

@@ -55,30 +55,32 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def read_observations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load the raw collected panel (time as text) from parquet or headered CSV.
+# One record per line break outside quotes, white space kept, quotes doubled.
+CSV_OPTIONS = {"lineSep": "\n", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_FILE_ROWS = 1_000_000  # a quoted line break keeps a file from being split, so files stay small
 
-    CSV is read with the explicit 14-column schema, never inferred; extra
-    columns in parquet are kept for the validator to ignore.
+
+def append_csv_panel(df: DataFrame, path: str) -> None:
+    """Append panel rows to the CSV panel in ``path``; an empty batch writes nothing.
+
+    The folder ``header`` holds the one header line, written with the first
+    batch, and ``rows`` the records of all batches, so that their files joined
+    in this order are one CSV file.  Columns beside the panel's are ignored and a missing
+    one is an error.  NaN is written as a missing value.
     """
-    if fmt == "csv":
-        return spark.read.schema(RAW_PANEL_DDL).option("header", True).csv(path)
-    df = spark.read.parquet(path)
-    if "timestamp" in df.columns and dict(df.dtypes)["timestamp"] != "string":
-        df = df.withColumn("timestamp", F.col("timestamp").cast("string"))
-    return df
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    batch = df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in doubles else F.col(c) for c in PANEL_NAMES])
+    if batch.isEmpty():
+        return
+    header = df.sparkSession.createDataFrame([(",".join(PANEL_NAMES),)], "line string")
+    header.coalesce(1).write.mode("ignore").text(f"{path}/header")
+    batch.write.mode("append").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(f"{path}/rows")
 
 
-def write_observations(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> None:
-    """Write panel rows in the fixed 14-column order; extra fields are ignored.
+def read_csv_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The raw panel, time as text, from a folder that ``append_csv_panel`` wrote.
 
-    An empty input writes nothing, so an append of no rows leaves no empty file.
+    An empty field is missing, a quoted empty one is empty text: the reader tells
+    them apart only if its null value is not the empty text itself.
     """
-    out = df.select(*PANEL_NAMES)
-    if out.isEmpty():
-        return
-    writer = out.write.mode(mode)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+    return spark.read.schema(RAW_PANEL_DDL).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(f"{path}/rows")
