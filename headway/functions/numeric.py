@@ -14,8 +14,3 @@ def nan_to_null(c: Column) -> Column:
 def clip(c: Column, lo: float, hi: float) -> Column:
     """Clip to [lo, hi], keeping NULL as NULL (``greatest`` alone would not)."""
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that yields NULL for a zero or NULL denominator."""
-    return F.try_divide(num, den)

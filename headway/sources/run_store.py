@@ -19,26 +19,10 @@ def store_run_table(df: DataFrame, root: str, table: str = "predictions") -> str
     """Write ``df`` (with a ``run_id`` column) under ``root/table``, replacing only
     the runs present in ``df``."""
     path = os.path.join(root, table)
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
     return path
 
 
-def list_runs(spark: SparkSession, root: str, table: str = "predictions") -> list[str]:
-    """Run ids stored for a table, oldest first (run ids sort by time)."""
-    path = os.path.join(root, table)
-    if not os.path.isdir(path):
-        return sorted(
-            r["run_id"] for r in spark.read.parquet(path).select("run_id").distinct().collect()
-        )
-    return sorted(d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("run_id="))
-
-
 def read_run_table(spark: SparkSession, root: str, run: str | None = None, table: str = "predictions") -> DataFrame:
     """One run's rows (default: the latest run), columns in stored order."""
     path = os.path.join(root, table)
