@@ -205,3 +205,26 @@ def collect_snapshots(
         }
     )
     return rows.select(*PANEL_NAMES)
+
+
+REPAIRABLE = ["delay_minutes", "temp_c", "precipitation_mm", "humidity", "crowding_index"]
+
+
+def repair_panel(panel: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The panel with missing values and missing rows taken from feed snapshots.
+
+    A panel row matches the snapshot of its line and quarter-hour.  Values that are
+    present stay.  ``source`` tells what a row is: ``panel`` as it was, ``filled``
+    where a value was missing, or ``feed`` for an added snapshot.
+    """
+    p = panel.select(F.struct(*PANEL_NAMES).alias("p"), F.col("line").alias("_pl"), snapshot_of(F.col("timestamp")).alias("_pt"))
+    f = snapshots.select(F.struct(*PANEL_NAMES).alias("f"), F.col("line").alias("_fl"), F.col("timestamp").alias("_ft"))
+    both = p.join(f, (F.col("_pl") == F.col("_fl")) & (F.col("_pt") == F.col("_ft")), "full")
+    added = F.col("_pl").isNull()
+    filled = F.lit(False)
+    for c in REPAIRABLE:
+        filled = filled | (F.col(f"p.{c}").isNull() & F.col(f"f.{c}").isNotNull())
+    values = [
+        (F.coalesce(f"p.{c}", f"f.{c}") if c in REPAIRABLE else F.when(added, F.col(f"f.{c}")).otherwise(F.col(f"p.{c}"))).alias(c) for c in PANEL_NAMES
+    ]
+    return both.select(*values, F.when(added, "feed").when(filled, "filled").otherwise("panel").alias("source"))

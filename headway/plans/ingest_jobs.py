@@ -57,3 +57,13 @@ def write_partitioned_panel(spark: SparkSession, data_dir: str, path: str | None
     path = path or os.path.join(new_output_dir(spark, "panel_by_date"), "panel")
     panel_store.write_partitioned_panel(_clean(spark, data_dir), path)
     return panel_store.read_partitioned_panel(spark, path)
+
+
+def repair_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair job: fill gaps of the validated panel from the landed feeds; stores
+    the repaired panel and the number of rows per source."""
+    out = out_dir or new_output_dir(spark, "repaired")
+    ingest.repair_panel(_clean(spark, data_dir), snapshot_rows(spark, data_dir)).write.parquet(os.path.join(out, "panel"))
+    repaired = spark.read.parquet(os.path.join(out, "panel"))
+    repaired.groupBy("source").count().write.parquet(os.path.join(out, "sources"))
+    return repaired

@@ -4,6 +4,8 @@ Written independently from ``headway.operators.ingest`` over views named
 after the landed feed tables.
 """
 
+from headway.plans.panel_sql import CLEAN_OBSERVATIONS_SQL
+
 SNAP = "make_timestamp(epoch_us({c}) - epoch_us({c}) % 900000000)"
 NUMERIC = "('DOUBLE', 'UBIGINT', 'BIGINT', 'INTEGER', 'UINTEGER')"
 
@@ -110,6 +112,24 @@ SELECT snapshot_time AS timestamp, line, status, {DELAY.format(s='status', p='pr
 FROM cal
 """
 
+REPAIR_PANEL_SQL = f"""
+WITH c AS ({CLEAN_OBSERVATIONS_SQL}),
+f AS ({COLLECT_SNAPSHOTS_SQL}),
+j AS (SELECT c, f FROM c LEFT JOIN f ON f.line = c.line AND f.timestamp = time_bucket(INTERVAL 15 minutes, c.timestamp))
+SELECT c.timestamp AS timestamp, c.line AS line, c.status AS status,
+    coalesce(c.delay_minutes, f.delay_minutes) AS delay_minutes, coalesce(c.temp_c, f.temp_c) AS temp_c,
+    coalesce(c.precipitation_mm, f.precipitation_mm) AS precipitation_mm, coalesce(c.humidity, f.humidity) AS humidity,
+    coalesce(c.crowding_index, f.crowding_index) AS crowding_index, c.is_weekend AS is_weekend, c.hour AS hour,
+    c.day_of_week AS day_of_week, c.month AS month, c.peak_time AS peak_time, c.is_holiday AS is_holiday,
+    CASE WHEN (c.delay_minutes IS NULL AND f.delay_minutes IS NOT NULL) OR (c.temp_c IS NULL AND f.temp_c IS NOT NULL)
+        OR (c.precipitation_mm IS NULL AND f.precipitation_mm IS NOT NULL) OR (c.humidity IS NULL AND f.humidity IS NOT NULL)
+        OR (c.crowding_index IS NULL AND f.crowding_index IS NOT NULL) THEN 'filled' ELSE 'panel' END AS source
+FROM j
+UNION ALL
+SELECT f.*, 'feed' FROM f
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.line = f.line AND time_bucket(INTERVAL 15 minutes, c.timestamp) = f.timestamp)
+"""
+
 INGEST_SQL = {
     "worst_line_status": WORST_LINE_STATUS_SQL,
     "station_crowding": STATION_CROWDING_SQL,
@@ -117,4 +137,5 @@ INGEST_SQL = {
     "line_crowding": LINE_CROWDING_SQL,
     "delay_estimate_from_status": DELAY_ESTIMATE_FROM_STATUS_SQL,
     "collect_snapshots": COLLECT_SNAPSHOTS_SQL,
+    "repair_panel": REPAIR_PANEL_SQL,
 }
