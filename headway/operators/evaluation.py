@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.status import FOUR_BANDS, four_band
+from headway.operators.quantiles import exact_quantiles
 from headway.plans.series import with_global_index, with_positions
 
 MODEL_COLUMNS = {"naive": "pred_naive", "ridge": "pred_ridge", "best": "pred_best"}
@@ -84,15 +85,15 @@ def per_line_metrics(df: DataFrame, pred: str = "pred_best") -> DataFrame:
     )
 
 
-def residual_quantiles(df: DataFrame, pred: str = "pred_best", min_rows: int = 10, lo: float = 0.025, hi: float = 0.975) -> DataFrame:
+def residual_quantiles(
+    df: DataFrame, pred: str = "pred_best", min_rows: int = 10, lo: float = 0.025, hi: float = 0.975, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Interpolated residual quantiles: one overall row (line NULL) and one per line
-    with at least ``min_rows`` residuals.  One pass with ``rollup``."""
-    e = (F.col("actual") - F.col(_check_pred(pred))).alias("e")
-    g = df.select("line", e).rollup("line").agg(
-        F.count("e").alias("n"), F.percentile("e", F.array(F.lit(lo), F.lit(hi))).alias("_q"), F.grouping_id().alias("_g")
-    )
-    g = g.filter((F.col("_g") == 1) | (F.col("n") >= min_rows))
-    return g.select(F.when(F.col("_g") == 0, F.col("line")).alias("line"), "n", F.col("_q")[0].alias("q025"), F.col("_q")[1].alias("q975"))
+    with at least ``min_rows`` residuals; with ``by``, the same for each of its groups."""
+    e = df.select(*by, "line", (F.col("actual") - F.col(_check_pred(pred))).alias("e"))
+    overall = exact_quantiles(e, "e", [lo, hi], by).filter(F.col("n") > 0).withColumn("line", F.lit(None).cast("string"))
+    per_line = exact_quantiles(e, "e", [lo, hi], (*by, "line")).filter(F.col("n") >= min_rows)
+    return overall.unionByName(per_line).select(*by, "line", "n", F.col("q")[0].alias("q025"), F.col("q")[1].alias("q975"))
 
 
 def block_bootstrap_ci(
@@ -177,7 +178,7 @@ def interval_calibration(preds: DataFrame, pred: str = "pred_best", levels: tupl
     probs = []
     for lv in levels:
         probs += [(1 - lv) / 2, (1 + lv) / 2]
-    q = cal.agg(F.percentile("e", F.array(*[F.lit(p) for p in probs])).alias("q"))
+    q = exact_quantiles(cal, "e", probs)
     lv = spark.createDataFrame([(i, float(x)) for i, x in enumerate(levels)], "i int, level double")
     bounds = lv.crossJoin(q).select("level", F.col("q")[F.col("i") * 2].alias("lo"), F.col("q")[F.col("i") * 2 + 1].alias("hi"))
     ev = preds.filter(F.col("run_id") == F.lit(latest)).select("actual", F.col(pred).alias("p"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.status import FOUR_BANDS, four_band
 from headway.functions.time import PEAK_HOURS
+from headway.operators.quantiles import exact_quantiles
 from headway.plans.series import with_positions
 
 
@@ -74,13 +75,18 @@ def station_delays(snapshot: DataFrame, line_stations: DataFrame) -> DataFrame:
 
 def line_summary(df: DataFrame, pred: str = "pred_best") -> DataFrame:
     """Per line: mean, median, sample std, min and max of actual and predicted delay."""
+    both = df.select("line", F.col("actual").alias("actual"), F.col(pred).alias("pred")).unpivot("line", ["actual", "pred"], "_of", "_v")
+    medians = exact_quantiles(both, "_v", [0.5], ("line", "_of")).groupBy("line").agg(
+        *[F.max(F.when(F.col("_of") == name, F.col("q")[0])).alias(f"{name}_median") for name in ("actual", "pred")]
+    )
     aggs = []
     for name, c in (("actual", "actual"), ("pred", pred)):
         aggs += [
-            F.avg(c).alias(f"{name}_mean"), F.median(c).alias(f"{name}_median"), F.stddev_samp(c).alias(f"{name}_std"),
+            F.avg(c).alias(f"{name}_mean"), F.stddev_samp(c).alias(f"{name}_std"),
             F.min(c).alias(f"{name}_min"), F.max(c).alias(f"{name}_max"),
         ]
-    return df.groupBy("line").agg(*aggs)
+    columns = [f"{name}_{part}" for name in ("actual", "pred") for part in ("mean", "median", "std", "min", "max")]
+    return df.groupBy("line").agg(*aggs).join(medians, "line", "left").select("line", *columns)
 
 
 def line_hour_heatmap(df: DataFrame, pred: str = "pred_best") -> DataFrame:
@@ -135,7 +141,8 @@ HOLIDAY_RELIEF, WEEKEND_RELIEF = 0.5, 0.3
 def scenario_baselines(df: DataFrame, pred: str = "pred_best") -> DataFrame:
     """Baseline per (line, hour of day) seen in the predictions, plus each line's
     mean (``hour`` NULL): at a peak hour only rows above the line's median count."""
-    med = df.groupBy("line").agg(F.median(pred).alias("_med"), F.avg(pred).alias("_line_mean"))
+    medians = exact_quantiles(df, pred, [0.5], ("line",)).select("line", F.col("q")[0].alias("_med"))
+    med = df.groupBy("line").agg(F.avg(pred).alias("_line_mean")).join(medians, "line", "left")
     j = df.join(med, "line")
     h = F.hour("timestamp")
     use = F.when(h.isin(*PEAK_HOURS), F.col(pred) > F.col("_med")).otherwise(F.lit(True))

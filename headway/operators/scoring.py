@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.status import is_disrupted, three_band
-from headway.functions.time import parse_wallclock
+from headway.functions.time import minutes_between, parse_wallclock
+from headway.operators import evaluation as ev
 from headway.operators import features as feat
 from headway.operators.calendar import with_calendar
 from headway.operators.split import NUMERIC_FEATURES
@@ -39,20 +40,25 @@ EVENING_HOURS = (19, 21)
 # Interval half-width when no residual quantiles exist: 1.96 x 1.5 minutes.
 DEFAULT_INTERVAL = 1.96 * 1.5
 
+# A reading stands for the delay at a time at most this long after it.
+READING_MINUTES = 15
+
 
 def _outside(c: Column, lo: float, hi: float) -> Column:
     return F.coalesce((c < lo) | (c > hi), F.lit(False))
 
 
-def validate_requests(requests: DataFrame, line_info: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every request with its parsed target time and first failing check (NULL if valid)."""
+def validate_requests(requests: DataFrame, line_info: DataFrame, as_of: dt.datetime | Column = DEFAULT_AS_OF) -> DataFrame:
+    """Every request with its parsed target time and first failing check (NULL if valid).
+    ``as_of``, before which a target time is past, may be a column of the requests."""
+    now = as_of if isinstance(as_of, Column) else F.lit(as_of)
     lines = line_info.select(F.col("line").alias("_known")).distinct()
     r = requests.join(lines, F.col("line") == F.col("_known"), "left").withColumn("target_time", parse_wallclock(F.col("requested_for")))
     wf = F.col("weather_forecast")
     checks = [
         ("unknown_line", F.col("_known").isNull()),
         ("bad_time", F.col("target_time").isNull()),
-        ("past_time", F.col("target_time") < F.lit(as_of).cast("timestamp_ntz")),
+        ("past_time", F.col("target_time") < now.cast("timestamp_ntz")),
         ("temperature_range", _outside(wf.getField("temperature"), *TEMP_LIMITS)),
         ("precipitation_range", _outside(wf.getField("precipitation"), *PRECIP_LIMITS)),
         ("humidity_range", _outside(wf.getField("humidity"), *HUMIDITY_LIMITS)),
@@ -101,32 +107,27 @@ def history_states(panel: DataFrame, cadence: feat.Cadence) -> DataFrame:
     return out
 
 
-def as_of_join(requests: DataFrame, states: DataFrame, value_cols: list[str]) -> DataFrame:
-    """For each request (request_id, line, target_time): the latest state of its line
-    strictly before target_time, using equi-joins only.
+def as_of_join(requests: DataFrame, states: DataFrame, value_cols: list[str], time: str = "target_time", inclusive: bool = False) -> DataFrame:
+    """Add to each request the ``value_cols`` of its line's latest state before
+    ``time`` (with ``inclusive`` also at it); NULL where there is none.
 
-    Same-day candidates join on (line, date); earlier days come from a small
-    per-(line, day) table of each day's last state, filled forward over the
-    line's calendar and joined on the previous day (clamped to the line's last day).
+    Requests and states are laid in one time order per line and day, and the last
+    state is carried forward to the requests, so no request meets more than one
+    state.  The first requests of a day take the last state of an earlier day, from
+    a table with one row per line and day.
     """
-    st = states.withColumn("_d", F.to_date("timestamp"))
-    req = requests.select("request_id", F.col("line").alias("_rl"), "target_time").withColumn("_rd", F.to_date("target_time"))
-    same = req.join(st, (F.col("_rl") == st["line"]) & (F.col("_rd") == F.col("_d")) & (st["timestamp"] < F.col("target_time")))
-    same = same.groupBy("request_id").agg(F.max_by(F.struct(*value_cols), F.col("timestamp")).alias("_same"))
-    day_last = st.groupBy("line", "_d").agg(F.max_by(F.struct(*value_cols), F.col("timestamp")).alias("_v"))
-    span = day_last.groupBy("line").agg(F.min("_d").alias("_d0"), F.max("_d").alias("_d1"))
-    dense = span.select("line", "_d1", F.explode(F.sequence("_d0", "_d1")).alias("_d")).join(day_last, ["line", "_d"], "left")
-    # The dense table has one row per line and calendar day: small.
-    wf = Window.partitionBy("line").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    dense = dense.withColumn("_v", F.last("_v", ignorenulls=True).over(wf))
-    prev = req.join(span.select(F.col("line").alias("_sl"), "_d1"), F.col("_rl") == F.col("_sl")).withColumn(
-        "_pd", F.least(F.date_sub("_rd", 1), F.col("_d1"))
-    )
-    prev = prev.join(dense.select(F.col("line").alias("_dl"), F.col("_d").alias("_dd"), F.col("_v").alias("_prev")),
-                     (F.col("_sl") == F.col("_dl")) & (F.col("_pd") == F.col("_dd")))
-    out = requests.join(same, "request_id", "left").join(prev.select("request_id", "_prev"), "request_id", "left")
-    best = F.coalesce(F.col("_same"), F.col("_prev"))
-    return out.select(*requests.columns, *[best.getField(c).alias(c) for c in value_cols])
+    state, request = F.struct(*value_cols), F.struct(*requests.columns)
+    s = states.select("line", F.col("timestamp").alias("_t"), F.lit(1).alias("_order"), state.alias("_state"))
+    r = requests.select("line", F.col(time).alias("_t"), F.lit(2 if inclusive else 0).alias("_order"), request.alias("_request"))
+    both = s.unionByName(r, allowMissingColumns=True).withColumn("_day", F.to_date("_t"))
+    so_far = Window.partitionBy("line", "_day").orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("_same_day", F.last("_state", ignorenulls=True).over(so_far)).filter(F.col("_request").isNotNull())
+
+    days = both.groupBy("line", "_day").agg(F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("_t"))).alias("_last"))
+    before = Window.partitionBy("line").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("line", "_day", F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
+    best = F.coalesce("_same_day", "_earlier")
+    return placed.join(earlier, ["line", "_day"], "left").select("_request.*", *[best.getField(c).alias(c) for c in value_cols])
 
 
 def history_as_of(valid: DataFrame, panel: DataFrame, cadence: feat.Cadence) -> DataFrame:
@@ -184,6 +185,51 @@ def feature_gaps(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.agg(*lacking).unpivot([], features, "feature", "requests").filter(F.col("requests") > 0)
 
 
+def run_as_of(run_ids: DataFrame, time: Column) -> tuple[DataFrame, Column]:
+    """The latest training run stored by ``time``: a one-row table of all run ids (one
+    entry per run) to join, and the expression that picks the run from it."""
+    runs = run_ids.agg(F.collect_set("run_id").alias("_runs"))
+    latest = F.concat(F.lit("run_"), F.date_format(time, "yyyyMMdd_HHmmss"))
+    return runs, F.array_max(F.filter("_runs", lambda r: r <= latest))
+
+
+def verify_requests(valid: DataFrame, panel: DataFrame, preds: DataFrame) -> DataFrame:
+    """Forecast past requests as they stood at ``submitted_at`` and compare with what followed.
+
+    The forecast is the line's latest delay before submission, with the residual
+    quantiles of the latest run stored by then.  ``actual`` is the line's latest reading
+    less than ``READING_MINUTES`` before the target time.  Requests without either are left out.
+    """
+    asked = valid.select("request_id", "line", "target_time", F.col("submitted_at").cast("timestamp_ntz").alias("submitted_at"))
+    readings = panel.select("line", "timestamp", F.col("delay_minutes").alias("predicted"))
+    rows = as_of_join(asked, readings.filter(F.col("predicted").isNotNull()), ["predicted"], time="submitted_at")
+    later = panel.select("line", "timestamp", F.col("timestamp").alias("_read"), F.col("delay_minutes").alias("actual"))
+    rows = as_of_join(rows, later, ["_read", "actual"], inclusive=True)
+    fresh = minutes_between(F.col("_read"), F.col("target_time")) < READING_MINUTES
+    rows = rows.filter(fresh & F.col("actual").isNotNull() & F.col("predicted").isNotNull())
+
+    runs, run_id = run_as_of(preds.select("run_id"), F.col("submitted_at"))
+    rows = rows.crossJoin(F.broadcast(runs)).withColumn("run_id", run_id).drop("_runs")
+    q = ev.residual_quantiles(preds, "pred_best", by=("run_id",))
+    per_line = q.filter(F.col("line").isNotNull()).select("run_id", "line", F.struct("q025", "q975").alias("_line_q"))
+    overall = q.filter(F.col("line").isNull()).select("run_id", F.struct("q025", "q975").alias("_run_q"))
+    default = F.struct(F.lit(-DEFAULT_INTERVAL).alias("q025"), F.lit(DEFAULT_INTERVAL).alias("q975"))
+    rows = rows.join(per_line, ["run_id", "line"], "left").join(overall, "run_id", "left").withColumn("_q", F.coalesce("_line_q", "_run_q", default))
+    rows = rows.withColumns({
+        "lower": F.greatest(F.col("predicted") + F.col("_q.q025"), F.lit(0.0)), "upper": F.greatest(F.col("predicted") + F.col("_q.q975"), F.lit(0.0)),
+        "lead_minutes": F.floor(minutes_between(F.col("submitted_at"), F.col("target_time"))),
+    })
+    covered = F.col("actual").between(F.col("lower"), F.col("upper")).alias("covered")
+    return rows.select("request_id", "line", "target_time", "lead_minutes", "run_id", "predicted", "lower", "upper", "actual", covered)
+
+
+def error_by_lead(verified: DataFrame) -> DataFrame:
+    """Number of requests, MAE and interval coverage per whole hour between submission and target time."""
+    return verified.groupBy(F.floor(F.col("lead_minutes") / 60).alias("lead_hours")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"), F.avg(F.col("covered").cast("double")).alias("coverage")
+    )
+
+
 def with_residual_quantiles(rows: DataFrame, quantiles: DataFrame) -> DataFrame:
     """Add ``_q025`` and ``_q975``: the line's residual quantiles, else the overall
     row's (line NULL), else +/-2.94."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators import backtest, drift
 from headway.operators import models as md
 from headway.operators import split as sp
 from headway.plans.panel_jobs import _clean, build_feature_table
@@ -63,6 +64,16 @@ def scale_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.scale_and_encode(prepared_matrix(spark, data_dir))[0]
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features are distributed differently in the test period than in training."""
+    return drift.feature_drift(prepared_matrix(spark, data_dir))
+
+
+def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of a model trained once, beside one trained anew each week."""
+    return backtest.retrain_backtest(materialise(sp.model_matrix(build_feature_table(spark, data_dir))))
+
+
 def ridge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     m = prepared_matrix(spark, data_dir)
     res = md.tune_ridge(m)

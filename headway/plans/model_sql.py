@@ -50,7 +50,23 @@ SELECT timestamp, line, split,
 FROM mm, st
 """
 
+FEATURE_DRIFT_SQL = SPLIT_ROWS + """,
+mm AS (SELECT split, coalesce(line, 'Unknown') AS line, """ + ", ".join(f"round(coalesce(CAST({c} AS DOUBLE), 0.0), 6) AS {c}" for c in NUMERIC_FEATURES) + """
+       FROM s WHERE delay_minutes IS NOT NULL),
+u AS (UNPIVOT (SELECT * EXCLUDE (line) FROM mm) ON """ + ", ".join(NUMERIC_FEATURES) + """ INTO NAME feature VALUE v),
+tr AS (SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS k, count(*) OVER (PARTITION BY feature) AS n FROM u WHERE split = 'train'),
+cuts AS (SELECT feature, list(DISTINCT v) AS c FROM tr, range(1, 10) t(i) WHERE k = (i * n + 9) // 10 GROUP BY feature),
+b AS (SELECT feature, CAST(len(list_filter(c, lambda x: x < v)) AS VARCHAR) AS bin, len(c) + 1 AS bins, split FROM u JOIN cuts USING (feature)
+      UNION ALL SELECT 'line', line, (SELECT count(DISTINCT line) FROM mm), split FROM mm),
+g AS (SELECT feature, bin, max(bins) AS bins,
+          greatest(count(*) FILTER (WHERE split = 'train') / (SELECT count(*) FROM mm WHERE split = 'train'), 0.0001) AS p,
+          greatest(count(*) FILTER (WHERE split = 'test') / (SELECT count(*) FROM mm WHERE split = 'test'), 0.0001) AS q
+      FROM b GROUP BY feature, bin)
+SELECT feature, CAST(max(bins) AS INTEGER) AS bins, sum((q - p) * ln(q / p)) AS psi FROM g GROUP BY feature
+"""
+
 MODEL_SQL = {
+    "feature_drift": FEATURE_DRIFT_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "expanding_folds": EXPANDING_FOLDS_SQL,
     "model_matrix": MODEL_MATRIX_SQL,

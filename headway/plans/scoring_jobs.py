@@ -15,6 +15,7 @@ from headway.operators import linear
 from headway.operators import scoring as sc
 from headway.operators.split import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from headway.plans import training_jobs
+from headway.plans.model_jobs import materialise
 from headway.plans.panel_jobs import _clean
 from headway.session import new_output_dir
 from headway.sources import model_store
@@ -86,6 +87,19 @@ def score_requests(spark: SparkSession, data_dir: str, as_of: dt.datetime = sc.D
     return scored.select("request_id", "line", "target_time", "predicted_delay", "lower", "upper", "status", "run_id")
 
 
+def verify_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Verification job: forecast every past request from what was known when it was
+    submitted and compare with the delay that followed.  MAE and coverage per hour of
+    lead time are stored beside the result (``by_lead``)."""
+    out = out_dir or new_output_dir(spark, "verification")
+    t = Tables(spark, data_dir)
+    valid = sc.validate_requests(t.requests, t.line_info, F.col("submitted_at")).filter(F.col("error").isNull())
+    sc.verify_requests(valid, materialise(_clean(spark, data_dir)), t.run_predictions).write.parquet(os.path.join(out, "verified"))
+    verified = spark.read.parquet(os.path.join(out, "verified"))
+    sc.error_by_lead(verified).write.parquet(os.path.join(out, "by_lead"))
+    return verified
+
+
 def forecast_horizon(
     spark: SparkSession, data_dir: str, now: dt.datetime = sc.DEFAULT_AS_OF, hours: float = 24, interval_minutes: int = 60, out_dir: str | None = None
 ) -> DataFrame:

@@ -82,7 +82,31 @@ SELECT line, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
 FROM p WHERE ts IS NOT NULL GROUP BY line
 """
 
+VERIFY_REQUESTS_SQL = f"""
+WITH v AS (SELECT c.request_id, c.line, c.target_time, r.submitted_at
+           FROM ({VALIDATE_REQUESTS_SQL.replace(AS_OF, "submitted_at")}) c JOIN requests r USING (request_id) WHERE error IS NULL),
+clean AS ({CLEAN_OBSERVATIONS_SQL}),
+after AS (SELECT v.request_id, arg_max(struct_pack(d := c.delay_minutes), c.timestamp).d AS actual FROM v JOIN clean c
+          ON c.line = v.line AND c.timestamp <= v.target_time AND c.timestamp > v.target_time - INTERVAL 15 MINUTE GROUP BY v.request_id),
+known AS (SELECT v.request_id, arg_max(c.delay_minutes, c.timestamp) AS predicted FROM v JOIN clean c
+          ON c.line = v.line AND c.timestamp < v.submitted_at AND c.delay_minutes IS NOT NULL GROUP BY v.request_id),
+e AS (SELECT run_id, line, actual - pred_best AS e FROM run_predictions),
+ql AS (SELECT run_id, line, quantile_cont(e, 0.025) AS lo, quantile_cont(e, 0.975) AS hi FROM e GROUP BY run_id, line HAVING count(*) >= 10),
+qr AS (SELECT run_id, quantile_cont(e, 0.025) AS lo, quantile_cont(e, 0.975) AS hi FROM e GROUP BY run_id),
+x AS (SELECT v.*, (SELECT max(run_id) FROM run_predictions WHERE run_id <= 'run_' || strftime(v.submitted_at, '%Y%m%d_%H%M%S')) AS run_id FROM v),
+o AS (
+    SELECT x.*, actual, predicted, greatest(0.0, predicted + coalesce(ql.lo, qr.lo, -2.94)) AS lower, greatest(0.0, predicted + coalesce(ql.hi, qr.hi, 2.94)) AS upper
+    FROM x JOIN after USING (request_id) JOIN known USING (request_id)
+    LEFT JOIN ql ON ql.run_id = x.run_id AND ql.line = x.line LEFT JOIN qr ON qr.run_id = x.run_id
+    WHERE actual IS NOT NULL AND predicted IS NOT NULL
+)
+SELECT request_id, line, target_time, (epoch_us(target_time) - epoch_us(submitted_at)) // 60000000 AS lead_minutes, run_id, predicted, lower, upper, actual,
+    actual BETWEEN lower AND upper AS covered
+FROM o
+"""
+
 SCORING_SQL = {
+    "verify_requests": VERIFY_REQUESTS_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
     "score_requests": SCORE_REQUESTS_SQL,

@@ -105,16 +105,16 @@ def past_window(
     return out.filter(~F.col("_ctx")).drop("_chunk", "_ctx")
 
 
-def with_global_index(df: DataFrame, time: str = "timestamp", tie: str = "line", name: str = "row_index") -> DataFrame:
-    """Add a 0-based index over all rows ordered by (time, tie).
+def with_global_index(df: DataFrame, *order: str, name: str = "row_index") -> DataFrame:
+    """Add a 0-based index over all rows in the order of ``order`` (default: timestamp, line).
 
-    The sort deals the rows into ranges of (time, tie), so the lines of one
+    The sort deals the rows into ranges of all these columns, so the lines of one
     timestamp may span several tasks.  Each row notes its range and its place in
     it; the checkpoint keeps both fixed, and the row counts of the earlier
     ranges (one number per range) complete the index.
     """
     shared_dir(df.sparkSession)
-    placed = df.orderBy(time, tie).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = df.orderBy(*(order or ("timestamp", "line"))).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
     task, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
     counts = placed.groupBy(task.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

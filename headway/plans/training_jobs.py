@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.operators import arima
@@ -73,8 +73,11 @@ def tree_attributions(spark: SparkSession, data_dir: str, background_rows: int =
     """Interventional Shapley values of the boosted model for every test row,
     against a seeded background sample of at most ``background_rows`` train rows."""
     m = prepared_matrix(spark, data_dir)
-    train = m.filter(F.col("split") == "train")
-    model = md.fit_boosted(train, seed)
+    return _attribute_trees(md.fit_boosted(m.filter(F.col("split") == "train"), seed), m, background_rows, seed)
+
+
+def _attribute_trees(model: PipelineModel, m: DataFrame, background_rows: int, seed: int) -> DataFrame:
+    spark, train = m.sparkSession, m.filter(F.col("split") == "train")
     path = os.path.join(new_output_dir(spark, "boosted"), "gbt")
     gbt = model.stages[-1]
     gbt.write().overwrite().save(path)
@@ -98,7 +101,8 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     """Whole training job: validate and quarantine the panel, build features,
     split, fit the last-value baseline, tuned ridge and boosted trees; store the
     hold-out predictions, metrics per model, residual quantiles, bootstrap
-    intervals and the fitted models with their feature lists under the run id.
+    intervals, the train and test feature matrix and the fitted models with their
+    feature lists under the run id.
     Returns the stored hold-out predictions."""
     out = out_dir or new_output_dir(spark, "training")
     run_id = run_id or new_run_id()
@@ -112,6 +116,8 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     rows = sp.split_with_segments(feat.feature_table(panel, t.line_info, cadence))
     m = materialise(sp.model_matrix(rows, keep=("split", "row_index", "_seg")))
 
+    run_store.store_run_table(m.withColumn("run_id", F.lit(run_id)), out, "features")
+
     naive = md.last_value_baseline(sp.split_with_segments(panel)).select("timestamp", "line", F.col("prediction").alias("pred_naive"))
     ridge = md.tune_ridge(m)
     boosted = md.fit_boosted(m.filter(F.col("split") == "train"), seed)
@@ -147,6 +153,31 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     return stored.select("timestamp", "line", "actual", "pred_naive", "pred_ridge", "pred_best", "run_id")
 
 
+def explain_stored_run(spark: SparkSession, run_dir: str, run_id: str, background_rows: int = ex.BACKGROUND_ROWS, seed: int = md.DEFAULT_SEED) -> DataFrame:
+    """Explanation job: how much each feature drives the ridge and the boosted model of
+    a stored run, over its test rows.  Nothing is fitted again; the importances are
+    stored with the run.  Means are rounded, so that summing in another order does not
+    change a row or its rank."""
+    m = run_store.read_run_table(spark, run_dir, run_id, "features")
+    models = os.path.join(run_dir, "models", run_id)
+    fit, _ = load_linear(spark, os.path.join(models, "ridge"))
+    ridge = ex.linear_importance(m.filter(F.col("split") == "test"), fit).select("feature", F.round("importance", 9).alias("ridge_importance"))
+    trees = _attribute_trees(model_store.load_model(spark, os.path.join(models, "boosted")).pipeline, m, background_rows, seed)
+    best = trees.groupBy("feature").agg(F.round(F.avg(F.abs("contribution")), 9).alias("best_importance"))
+    # One row per feature reaches this window.
+    rank = F.row_number().over(Window.orderBy(F.col("best_importance").desc(), "feature")).cast("int").alias("rank")
+    rows = ridge.join(best, "feature").select(F.lit(run_id).alias("run_id"), "feature", "ridge_importance", "best_importance", rank)
+    run_store.store_run_table(rows, run_dir, "importances")
+    return run_store.read_run_table(spark, run_dir, run_id, "importances")
+
+
+def explain_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a run on the collected panel, then explain it from the store."""
+    run_dir, run_id = new_output_dir(spark, "training"), new_run_id()
+    train_run(spark, data_dir, run_dir, run_id)
+    return explain_stored_run(spark, run_dir, run_id)
+
+
 def save_linear(fit, quantiles: DataFrame, run_id: str | None, periods_per_hour: float | None, path: str) -> str:
     extra = {
         "intercept": float(fit.intercept), "weights": [float(w) for w in fit.weights], "line_coef": fit.line_coef,

@@ -13,8 +13,9 @@ from tests.compare import assert_same_rows, duck_query
 
 KEYS = {
     "chronological_split": ["timestamp", "line"], "expanding_folds": ["fold", "timestamp", "line"], "model_matrix": ["timestamp", "line"],
-    "last_value_baseline": ["timestamp", "line"], "mean_baseline": ["timestamp", "line"], "scale_and_encode": ["timestamp", "line"],
+    "last_value_baseline": ["timestamp", "line"], "mean_baseline": ["timestamp", "line"], "scale_and_encode": ["timestamp", "line"], "feature_drift": ["feature"],
     "validate_requests": ["request_id"], "history_as_of": ["request_id"], "score_requests": ["request_id"], "forecast_horizon": ["line", "target_time"],
+    "verify_requests": ["request_id"],
 }
 
 

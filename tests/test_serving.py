@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from headway.operators import linear
+from headway.operators import explain, linear
 from headway.plans import panel_jobs, scoring_jobs, training_jobs
 from headway.session import new_output_dir
+from headway.sources import model_store, run_store
 from headway.sources.tables import PANEL_NAMES, RAW_PANEL_DDL, append_csv_panel, read_csv_panel
 
 
@@ -58,3 +60,30 @@ def test_panel_reloaded_from_csv_is_the_same(spark, sf0001):
     for batches in (1, 3):
         got = panel_jobs.reload_csv_panel(spark, sf0001, batches)
         assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_stored_run_is_explained_without_fitting(spark, sf0001, monkeypatch):
+    run_dir = new_output_dir(spark, "test_run")
+    training_jobs.train_run(spark, sf0001, run_dir, "run_1")
+    for name in ("tune_ridge", "fit_boosted"):
+        monkeypatch.setattr(training_jobs.md, name, None)
+    rows = training_jobs.explain_stored_run(spark, run_dir, "run_1").collect()
+    assert sorted(rows) == sorted(training_jobs.explain_stored_run(spark, run_dir, "run_1").collect())
+    got = {r["feature"]: r for r in rows}
+    assert set(got) == set(training_jobs.FULL_FEATURES) and len(rows) == len(got)
+    assert [r["feature"] for r in sorted(rows, key=lambda r: r["rank"])] == sorted(got, key=lambda f: (-got[f]["best_importance"], f))
+
+    # Both columns from the single contributions: the line's are added up per row first.
+    test = run_store.read_run_table(spark, run_dir, "run_1", "features").filter("split = 'test'")
+    fit, _ = training_jobs.load_linear(spark, f"{run_dir}/models/run_1/ridge")
+    single = explain.feature_attributions(test, fit).toPandas()
+    single["feature"] = single["feature"].where(~single["feature"].str.startswith("line="), "line")
+    want = single.groupby(["timestamp", "line", "feature"])["contribution"].sum().abs().groupby("feature").mean()
+    for feature, value in want.items():
+        assert got[feature]["ridge_importance"] == pytest.approx(value, abs=1e-8)
+    used = {f for t in model_store.load_model(spark, f"{run_dir}/models/run_1/boosted").pipeline.stages[-1].trees for f in _split_features(t)}
+    assert {f for f in got if got[f]["best_importance"] > 0} <= {training_jobs.FULL_FEATURES[i] for i in used}
+
+
+def _split_features(tree) -> set[int]:
+    return {int(i) for i in re.findall(r"feature (\d+)", tree.toDebugString)}
