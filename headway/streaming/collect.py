@@ -3,18 +3,18 @@
 The three feeds are read as file streams from their landing folders and
 unioned into one stream of raw landed rows.  Each micro-batch (``foreachBatch``)
 
-1. stores its rows in a landed table under a folder named by the batch id
-   (a replayed batch overwrites its own folder, so replays add nothing);
+1. stores its rows in a landed table, by the date they were polled on and the batch
+   (a replayed batch overwrites its own rows, so replays add nothing);
 2. advances the completion cutoff: a snapshot is finished once every feed has
    landed rows more than ``lateness`` after its end, since no later row can
    still belong to it (feeds arrive at their own speed, so the slowest decides);
-3. builds the finished snapshots with the batch operator
-   (``ingest.collect_snapshots``) over the landed rows of those snapshots only,
-   and appends them to the panel, skipping keys already there.
+3. builds the finished snapshots of every date that the batch or the new cutoff
+   touches with the batch operator (``ingest.collect_snapshots``) and replaces
+   these dates in the panel, so a row that lands late still corrects its snapshot.
 
-The stream's checkpoint plus the landed table and a small progress table make
-a restart resume without loss or duplicates.  ``flush`` emits the snapshots
-still open when the input has ended (run-once mode).
+The stream's checkpoint plus these tables make a restart resume without loss or
+duplicates.  ``flush`` emits the snapshots still open when the input has ended
+(run-once mode); later rows of such snapshots correct them, too.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,68 +79,76 @@ class CollectionSink:
         self.lateness = lateness
         self.landed = os.path.join(store, "landed")
         self.progress = os.path.join(store, "progress")
+        self.flushed = os.path.join(store, "flushed")
         self.panel = os.path.join(store, "panel")
 
     # -- state
-    def _read(self, path: str, schema: str) -> DataFrame | None:
+    def _read(self, path: str, schema: str) -> DataFrame:
         if not panel_store._exists(self.spark, path):
-            return None
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def cutoff(self) -> dt.datetime | None:
-        """Snapshots starting before the cutoff have been emitted."""
-        p = self._read(self.progress, "batch_id long, max_landed timestamp_ntz, cutoff timestamp_ntz")
-        if p is None:
-            return None
-        return p.agg(F.max("cutoff")).first()[0]
-
     def landed_rows(self) -> DataFrame:
-        d = self._read(self.landed, LANDED_SCHEMA + ", batch_id long")
-        return d if d is not None else self.spark.createDataFrame([], LANDED_SCHEMA + ", batch_id long")
+        return self._read(self.landed, LANDED_SCHEMA + ", polled_on date, batch_id long")
+
+    def cutoff(self, batch_id: int | None = None) -> dt.datetime | None:
+        """Snapshots starting before this time are finished (with ``batch_id``: were so before that batch)."""
+        newest = self._read(self.progress, "kind string, landed_at timestamp_ntz, batch_id long")
+        if batch_id is not None:
+            newest = newest.filter(F.col("batch_id") < batch_id)
+        landed = [r["landed_at"] for r in newest.groupBy("kind").agg(F.max("landed_at").alias("landed_at")).collect()]
+        # A snapshot [S, S + 15 min) is complete once rows of every feed landed after S + 15 min + lateness.
+        complete = [_floor(min(landed) - self.lateness - SNAPSHOT)] if len(landed) == len(FEEDS) else []
+        flushed = self._read(self.flushed, "until timestamp_ntz").agg(F.max("until")).first()[0]
+        return max(complete + ([flushed] if flushed else []), default=None)
 
     # -- work
-    def emit(self, lo: dt.datetime | None, hi: dt.datetime | None) -> int:
-        """Build and append the snapshots starting in [lo, hi)."""
-        rows = self.landed_rows()
-        snap = ingest.snapshot_of(F.col("polled_at"))
-        if lo is not None:
-            rows = rows.filter(snap >= F.lit(lo).cast("timestamp_ntz"))
-        if hi is not None:
-            rows = rows.filter(snap < F.lit(hi).cast("timestamp_ntz"))
-        rows = rows.persist()
+    def emit(self, dates: Column, until: dt.datetime) -> None:
+        """Build the snapshots of ``dates`` that start before ``until`` and replace these dates in the panel."""
+        rows = self.landed_rows().filter(dates & (ingest.snapshot_of(F.col("polled_at")) < F.lit(until).cast("timestamp_ntz"))).persist()
         try:
             status = rows.filter(F.col("kind") == "status").select(F.col("id").alias("poll_id"), "polled_at", "landed_at", "feed_id", "payload")
             crowd = rows.filter(F.col("kind") == "crowding").select(F.col("id").alias("reading_id"), "polled_at", "landed_at", "feed_id", "station_id", "payload")
             wx = rows.filter(F.col("kind") == "weather").select(F.col("id").alias("weather_id"), "polled_at", "landed_at", "payload")
             r = self.refs
             snaps = ingest.collect_snapshots(status, crowd, wx, r.line_info, r.line_stations, r.status_lookup, r.holidays)
-            return panel_store.append_new_rows(snaps, self.panel)
+            panel_store.write_partitioned_panel(snaps, self.panel)
         finally:
             rows.unpersist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(self.landed, f"batch={batch_id}"))
         if batch.isEmpty():
             return
-        prev = self.cutoff()
-        landed = [r["landed"] for r in self.landed_rows().groupBy("kind").agg(F.max("landed_at").alias("landed")).collect()]
-        if len(landed) < len(FEEDS):
+        before = self.cutoff(batch_id)
+        batch.select("*", F.to_date("polled_at").alias("polled_on"), F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("polled_on", "batch_id").parquet(self.landed)
+        mine = self.landed_rows().filter(F.col("batch_id") == batch_id)
+        mine.groupBy("kind").agg(F.max("landed_at").alias("landed_at")).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(self.progress)
+        now = self.cutoff()
+        if now is None:
             return
-        # A snapshot [S, S + 15 min) is complete once rows of every feed landed after S + 15 min + lateness.
-        max_landed = min(landed)
-        cutoff = _floor(max_landed - self.lateness - SNAPSHOT)
-        if prev is None or cutoff > prev:
-            self.emit(prev, cutoff)
-            self.spark.createDataFrame([(batch_id, max_landed, cutoff)], "batch_id long, max_landed timestamp_ntz, cutoff timestamp_ntz").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(self.progress, f"batch={batch_id}"))
-
-    def flush(self) -> int:
+        touched = F.col("polled_on").isin([r[0] for r in mine.select("polled_on").distinct().collect()])
+        self.emit(touched | _dates_between(before, now) if now != before else touched, now)
+
+    def flush(self) -> None:
         """End of input: emit every snapshot not yet emitted."""
-        return self.emit(self.cutoff(), None)
+        last = self.landed_rows().agg(F.max("polled_at")).first()[0]
+        if last is None:
+            return
+        before, until = self.cutoff(), _floor(last) + SNAPSHOT
+        self.emit(_dates_between(before, until), until)
+        self.spark.createDataFrame([(until,)], "until timestamp_ntz").write.mode("overwrite").parquet(self.flushed)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.panel)
+        return panel_store.read_partitioned_panel(self.spark, self.panel).drop("obs_date")
+
+
+def _dates_between(start: dt.datetime | None, end: dt.datetime) -> Column:
+    upto = F.col("polled_on") <= F.lit(end.date())
+    return upto if start is None else upto & (F.col("polled_on") >= F.lit(start.date()))
 
 
 def _floor(t: dt.datetime) -> dt.datetime:
