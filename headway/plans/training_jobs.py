@@ -61,7 +61,8 @@ def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.global_importance(feature_attributions(spark, data_dir))
+    m, res = _fit_ridge(spark, data_dir)
+    return ex.global_importance(m.filter(F.col("split") == "test"), res.fit)
 
 
 def local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
