@@ -29,6 +29,7 @@ RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 # at least 20 rows per leaf.  MLlib caps depth, not leaves: depth 3 keeps every
 # tree within 15 leaves (at most 8).
 BOOSTED_PARAMS = dict(maxIter=50, stepSize=0.1, maxDepth=3, minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="0.8")
+BOOSTED_SPACE = dict(stepSize=[0.05, 0.1, 0.2], maxDepth=[2, 3, 4], maxIter=[10, 20, 30, 40, 50])
 FOREST_SPACE = dict(numTrees=list(range(10, 55, 5)), maxDepth=[4, 6, 8, 10])
 FOREST_DRAWS = 20
 DEFAULT_SEED = 42
@@ -316,6 +317,36 @@ def tune_forest(matrix: DataFrame, k: int = N_FOLDS, seed: int = DEFAULT_SEED, d
     return ForestResult(model, best, scores)
 
 
+def boosted_candidates(space: dict = BOOSTED_SPACE) -> list[tuple[float, int, int]]:
+    """Every (stepSize, maxDepth, maxIter) of ``space``."""
+    return list(itertools.product(space["stepSize"], space["maxDepth"], space["maxIter"]))
+
+
+def tune_boosted(matrix: DataFrame, space: dict = BOOSTED_SPACE, k: int = N_FOLDS, seed: int = DEFAULT_SEED, threads: int = 4) -> list[tuple]:
+    """(candidate, fold, MAE) of every candidate over the expanding folds.
+
+    Boosting adds one tree after another, so one fit per (fold, stepSize, maxDepth)
+    with the most trees scores every smaller number of trees, too.
+    """
+    train = matrix.filter(F.col("split") == "train").persist()
+    bins, most = _max_bins(train), max(space["maxIter"])
+
+    def run(job):
+        f, step, depth = job
+        tr, va = deterministic_input(train.filter(F.col("_seg") <= f)), train.filter(F.col("_seg") == f + 1)
+        if va.isEmpty() or tr.isEmpty():
+            return []
+        model = tree_pipeline(boosted_regressor(bins, seed, stepSize=step, maxDepth=depth, maxIter=most)).fit(tr)
+        maes = model.stages[-1].evaluateEachIteration(PipelineModel(stages=model.stages[:-1]).transform(va), "absolute")
+        return [((step, depth, n), f, float(maes[n - 1])) for n in space["maxIter"]]
+
+    try:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            return [s for part in pool.map(run, itertools.product(range(k), space["stepSize"], space["maxDepth"])) for s in part]
+    finally:
+        train.unpersist()
+
+
 def tree_predictions(model: PipelineModel, matrix: DataFrame) -> DataFrame:
     test = matrix.filter(F.col("split") == "test")
     return model.transform(test).select("timestamp", "line", F.col("target").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
