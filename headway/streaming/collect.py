@@ -167,7 +167,7 @@ def start_collection(
     once: bool = True,
     interval: str = "15 minutes",
     lateness: dt.timedelta = DEFAULT_LATENESS,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = 1000,
 ) -> tuple[StreamingQuery, CollectionSink]:
     """Start the collection stream: run once over what has landed, or every ``interval``."""
     sink = CollectionSink(spark, refs, store, lateness)

@@ -23,14 +23,16 @@ def with_rate(state: DataFrame) -> DataFrame:
     return state.select("line", "n_rows", "first_ts", "last_ts", F.when(hours > 0, F.col("n_rows") / hours).otherwise(F.lit(0.0)).alias("rate_per_hour"))
 
 
-def start_progress(spark: SparkSession, landing_dir: str, state_path: str, checkpoint: str, once: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def start_progress(
+    spark: SparkSession, landing_dir: str, state_path: str, checkpoint: str, once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1000
+) -> StreamingQuery:
     """Keep ``state_path`` equal to the progress of everything landed so far.
 
     The per-line aggregate lives in the stream's state store (complete mode),
     so a restart from ``checkpoint`` resumes from the last state; each batch
     rewrites the small state table.
     """
-    rows = spark.readStream.schema(RAW_PANEL_DDL).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    rows = spark.readStream.schema(RAW_PANEL_DDL).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with_rate(batch).write.mode("overwrite").parquet(state_path)

@@ -34,8 +34,9 @@ def start_scoring(
     as_of: dt.datetime = sc.DEFAULT_AS_OF,
     once: bool = True,
     interval: str = "1 minute",
+    files_per_trigger: int = 1000,
 ) -> StreamingQuery:
-    requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
     checked = sc.validate_requests(requests, line_info, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
