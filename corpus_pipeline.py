@@ -19,7 +19,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that ten or more documents share go; ``n_chars`` is counted anew."""
+    """Lines that ten or more different texts share go; ``n_chars`` is counted anew."""
     return line_dedup.keep_own_lines(docs)
 
 

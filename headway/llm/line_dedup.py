@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.exact_dedup import text_digest
 from headway.llm.tables import free_name, read_table, stored, with_row_id
 
 MIN_DOCUMENTS = 10
@@ -92,21 +93,29 @@ def document_lines(docs: DataFrame, row: str) -> DataFrame:
     return docs.select(row, "text").mapInArrow(cut, "row long, place int, first boolean, high long, low long")
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
+def distinct_texts(docs: DataFrame, row: str) -> DataFrame:
+    """(row) of one document for each different text."""
+    return docs.groupBy(text_digest(F.col("text"))).agg(F.min(row).alias("row")).select("row")
+
+
+def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, count_copies: bool = True) -> DataFrame:
     """Take out all lines whose key is in at least ``min_documents`` documents.
 
     ``docs`` is a stored table; it is taken in ``batches`` stretches.  Returns its
     columns with ``text`` replaced by the lines that stay (a null text becomes empty),
     and ``n_lines`` and ``n_dropped``.  Every row counts as a document, also one
-    that repeats another.
+    that repeats another, unless ``count_copies`` is off: equal texts then count once.
     """
     n_lines, n_dropped = (free_name(docs, c) for c in ("n_lines", "n_dropped"))
     numbered, row = with_row_id(docs)
     lines = stored(document_lines(numbered, row).withColumn("part", F.spark_partition_id()), "lines")
+    counted = lines.filter("first")
+    if not count_copies:
+        counted = counted.join(stored(distinct_texts(numbered, row), "distinct_texts"), "row", "left_semi")
     parts, runs = 1 + (lines.agg(F.max("part")).first()[0] or 0), LineRuns(min_documents)
     for k in range(min(batches, parts)):
         stretch = (F.col("part") >= k * parts // min(batches, parts)) & (F.col("part") < (k + 1) * parts // min(batches, parts))
-        runs.add(lines.filter(stretch & F.col("first")))
+        runs.add(counted.filter(stretch))
     common = stored(runs.common(), "common_lines")
     gone = lines.join(common, KEY).groupBy("row").agg(F.collect_list("place").alias("gone"))
     gone = stored(gone, "dropped_lines").withColumnRenamed("row", free_name(numbered, "of_row"))
@@ -126,8 +135,12 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_own_lines(docs: DataFrame) -> DataFrame:
-    """The documents without their common lines, with the same columns as before."""
-    found = drop_common_lines(docs)
+    """The documents without their common lines, with the same columns as before.
+
+    Copies of a text count as one document: a text that is merely copied often keeps
+    its lines, so that one of the copies can stay whole later.
+    """
+    found = drop_common_lines(docs, count_copies=False)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)

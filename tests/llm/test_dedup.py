@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 
 from headway.llm import exact_dedup, golay, line_dedup, near_dedup
+from headway.llm.tables import stored
 from headway.session import new_output_dir
 
 
@@ -118,6 +119,16 @@ def test_common_lines_with_repeated_rows_and_other_batches(spark, awkward_docs,
     assert line_dedup.keep_own_lines(awkward_docs).columns == awkward_docs.columns
 
 
+def test_copies_of_a_text_keep_its_lines(spark):
+    """A made-up text with 20 copies is one text; a line of 12 different texts is common."""
+    copied = "\n".join(f"line {k} of a text that was copied often" for k in range(8))
+    rows = [(i, copied) for i in range(20)] + [(100 + i, f"text {i} has {sha(str(i))} to say\nShared by many") for i in range(12)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "documents")
+    cleaned = stored(line_dedup.keep_own_lines(docs), "cleaned")
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t.removesuffix("\nShared by many") for i, t in rows}
+    assert [r.text for r in near_dedup.keep_one_of_each_group(cleaned).collect()].count(copied) == 1
+
+
 def test_runs_are_merged_by_level(spark):
     runs = line_dedup.LineRuns(min_documents=3, runs_to_merge=2)
     for batch in range(5):
