@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.exact_dedup import text_digest
-from headway.llm.tables import free_name, read_table, stored, with_row_id
+from headway.llm.tables import free_name, read_table, stored, stored_with_row_id
 
 MIN_DOCUMENTS = 10
 BATCHES = 4
@@ -101,13 +101,13 @@ def distinct_texts(docs: DataFrame, row: str) -> DataFrame:
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, count_copies: bool = True) -> DataFrame:
     """Take out all lines whose key is in at least ``min_documents`` documents.
 
-    ``docs`` is a stored table; it is taken in ``batches`` stretches.  Returns its
-    columns with ``text`` replaced by the lines that stay (a null text becomes empty),
-    and ``n_lines`` and ``n_dropped``.  Every row counts as a document, also one
+    ``docs`` is taken in ``batches`` stretches.  Returns its columns with ``text``
+    replaced by the lines that stay (a null text becomes empty), and ``n_lines`` and
+    ``n_dropped``.  Every row counts as a document, also one
     that repeats another, unless ``count_copies`` is off: equal texts then count once.
     """
     n_lines, n_dropped = (free_name(docs, c) for c in ("n_lines", "n_dropped"))
-    numbered, row = with_row_id(docs)
+    numbered, row = stored_with_row_id(docs, "numbered_documents")
     lines = stored(document_lines(numbered, row).withColumn("part", F.spark_partition_id()), "lines")
     counted = lines.filter("first")
     if not count_copies:

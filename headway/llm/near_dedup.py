@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.golay import near_codewords
-from headway.llm.tables import read_table, stored, with_row_id
+from headway.llm.tables import read_table, stored, stored_with_row_id, with_row_id
 
 SHINGLE_WORDS = 3
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -125,8 +125,8 @@ def near_duplicate_groups(docs: DataFrame, row: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The one document of each group that stays, with all its columns.  ``docs`` is a stored table."""
-    numbered, row = with_row_id(docs)
+    """The one document of each group that stays, with all its columns."""
+    numbered, row = stored_with_row_id(docs, "numbered_documents")
     stay = near_duplicate_groups(numbered, row).filter("row = first_row").select(F.col("row").alias(row))
     return numbered.join(stay.hint("merge"), row, "left_semi").drop(row)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.cutting_stock import plan_patterns
-from headway.llm.tables import read_table, running_totals, stored, with_row_id
+from headway.llm.tables import read_table, running_totals, stored, stored_with_row_id
 from headway.llm.tokens import WordIds
 
 SEQUENCE = 2048
@@ -100,9 +100,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
 
     Places are found from lengths alone; the ids move once, to their places.
     """
-    pieces, row = with_row_id(stored(token_pieces(docs, tokenizer, with_ids=with_ids), "token_pieces"))
+    pieces = token_pieces(docs, tokenizer, with_ids=with_ids)
     if not with_ids:
-        return pack(pieces.drop(row))
+        return pack(stored(pieces, "token_pieces"))
+    pieces, row = stored_with_row_id(pieces, "token_pieces")
     placed = stored(pack(pieces.drop("ids")), "placed_pieces")
     return placed.hint("merge").join(pieces.select(row, "ids"), row).drop(row)
 

@@ -33,13 +33,19 @@ def free_name(df: DataFrame, name: str) -> str:
 def with_row_id(df: DataFrame) -> tuple[DataFrame, str]:
     """Add a column that names each row, also rows that repeat or have no key.
 
-    The same row gets the same number in every pass over a stored table, as the
-    number is made of the input split and the place in it.
+    The number is made of the input split and the place in it, and splits depend on
+    the cores at hand: it holds for one pass only.  See ``stored_with_row_id``.
     """
     name = free_name(df, "row_id")
     return df.withColumn(name, F.monotonically_increasing_id()), name
 
 
+def stored_with_row_id(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Number the rows and store them with their numbers, which every later pass then finds the same."""
+    numbered, row = with_row_id(df)
+    return stored(numbered, name), row
+
+
 def running_totals(df: DataFrame, order: list[str], name: str, **totals: Column) -> DataFrame:
     """Sort all rows by ``order`` and add, for each total, its sum over all rows before.
 

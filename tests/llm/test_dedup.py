@@ -6,9 +6,10 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
-from headway.llm import exact_dedup, golay, line_dedup, near_dedup
+from headway.llm import exact_dedup, golay, line_dedup, near_dedup, tables
 from headway.llm.tables import stored
 from headway.session import new_output_dir
 
@@ -129,6 +130,34 @@ def test_copies_of_a_text_keep_its_lines(spark):
     assert [r.text for r in near_dedup.keep_one_of_each_group(cleaned).collect()].count(copied) == 1
 
 
+@pytest.fixture
+def other_splits(spark, monkeypatch):
+    """After the first stored step, files are split differently."""
+
+    def stored_and_resplit(df, name):
+        out = stored(df, name)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        return out
+
+    for module in (tables, line_dedup, near_dedup):
+        monkeypatch.setattr(module, "stored", stored_and_resplit)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    yield
+    for key in ("maxPartitionBytes", "openCostInBytes"):
+        spark.conf.unset(f"spark.sql.files.{key}")
+
+
+def test_common_lines_go_from_their_documents_however_files_are_split(spark, odd_rows, odd_docs, other_splits):
+    want = plain_lines([r[1] or "" for r in odd_rows], 10)
+    got = {r.doc_id: r.text for r in line_dedup.drop_common_lines(odd_docs).collect()}
+    assert got == {r[0]: text for r, (_, _, text) in zip(odd_rows, want)}
+
+
+def test_first_of_each_group_stays_however_files_are_split(spark, odd_rows, odd_docs, other_splits):
+    group = plain_components({r[0]: plain_fingerprint(r[1] or "") for r in odd_rows})
+    assert sorted(r.doc_id for r in near_dedup.keep_one_of_each_group(odd_docs).collect()) == sorted(set(group.values()))
+
+
 def test_runs_are_merged_by_level(spark):
     runs = line_dedup.LineRuns(min_documents=3, runs_to_merge=2)
     for batch in range(5):
