@@ -9,6 +9,8 @@ together before the next dimensions follow.
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +27,13 @@ TOP = 5
 
 
 def quantised(vectors: DataFrame) -> DataFrame:
-    """(vec_id, v): each component x as floor(256 x).
+    """(vec_id, v): each component rounded down to a multiple of 1/256, which a double holds exactly.
 
-    Vectors that are null, or hold a null, NaN or infinite component, take no part;
-    neither do those with a component of 2**20 or more, whose products need not fit 64 bits.
+    Vectors that are null, or hold a null, NaN or infinite component, take no part.
     """
-    value = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float(1 << 20)))
+    whole = lambda x: F.abs(x) >= float(1 << 44)  # doubles of this size are multiples of 1/256 already
+    value = F.transform("embedding", lambda x: F.when(whole(x), x.cast("double")).otherwise(F.floor(256 * x.cast("double")) / 256))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.filter(F.col("embedding").isNotNull() & F.coalesce(usable, F.lit(False))).select("vec_id", value.alias("v"))
 
 
@@ -66,9 +68,40 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, b
             yield query_id, ids[alive[i]], int(score[i])
 
 
+def _as_integers(vectors: np.ndarray) -> np.ndarray:
+    """256 times each component, as Python integers."""
+    ratios = map(float.as_integer_ratio, vectors.ravel().tolist())
+    return np.array([n * 256 // d for n, d in ratios] + [None], object)[:-1].reshape(vectors.shape)
+
+
+def best_of_any_size(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray, top: int) -> Iterator[tuple[int, int, int]]:
+    """As ``best_in_block``, for (vectors, dimensions) of any size in 1/256: scores that do not fit 64 bits are left out."""
+    if not len(query_ids) or not len(ids):
+        return
+    block = _as_integers(block)
+    for query_id, query in zip(query_ids, queries):
+        scores = block @ _as_integers(query)
+        fit = ((-score, i, score) for i, score in zip(ids, scores) if i != query_id and -(1 << 63) <= score < 1 << 63)
+        for _, i, score in heapq.nsmallest(top, fit):
+            yield query_id, i, score
+
+
+def best_of_all(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, block: np.ndarray, top: int) -> Iterator[tuple[int, int, int]]:
+    """At least each query's ``top`` best of (vectors, dimensions) in 1/256.  Only products
+    with vectors so large that a sum could pass 64 bits are worked out in Python integers."""
+    most = math.isqrt((1 << 62) // max(block.shape[1], 1)) / 256
+    small_query, small = (np.abs(x).max(axis=1, initial=0) <= most for x in (queries, block))
+    whole = lambda x: np.ascontiguousarray((256 * x).astype(np.int64).T)
+    if small_query.any() and small.any():
+        yield from best_in_block(query_ids[small_query], whole(queries[small_query]), ids[small], whole(block[small]), top)
+    yield from best_of_any_size(query_ids[small_query], queries[small_query], ids[~small], block[~small], top)
+    yield from best_of_any_size(query_ids[~small_query], queries[~small_query], ids, block, top)
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, top: int = TOP, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its ``top`` best among all other
-    vectors of as many dimensions; equal scores by smaller vec_id.
+    vectors of as many dimensions; equal scores by smaller vec_id.  Scores are inner
+    products in units of 1/256 of each side; those that do not fit 64 bits do not count.
 
     Both sides are (vec_id, v) tables, dealt into blocks; every block of queries meets
     every block of vectors in a task of its own.
@@ -82,7 +115,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, top: int = TOP, block_rows: in
     def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(q) and len(v):
-            found = list(best_in_block(q["vec_id"].to_numpy(), np.stack(q["v"]).T, v["vec_id"].to_numpy(), np.ascontiguousarray(np.stack(v["v"]).T), top))
+            found = list(best_of_all(q["vec_id"].to_numpy(), np.stack(q["v"]), v["vec_id"].to_numpy(), np.stack(v["v"]), top))
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     cell = ["dimensions", "of_queries", "of_vectors"]

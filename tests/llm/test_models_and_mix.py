@@ -156,6 +156,19 @@ def test_top_k_equals_all_products(spark):
         assert {tuple(r) for r in got} == plain_top(usable, queries, 5)
 
 
+def test_top_k_keeps_vectors_with_large_components(spark):
+    """Only scores that do not fit 64 bits are left out."""
+    rng = np.random.default_rng(6)
+    rows = [(i, list(map(float, rng.normal(size=20)))) for i in range(60)]
+    rows += [(60 + i, [0.0] * i + [size] + rows[i][1][i + 1 :]) for i, size in enumerate((2.0**20, -3e6, 1e9, 1e15, -1e30, 1e308))]
+    whole = {i: [n * 256 // d for n, d in map(float.as_integer_ratio, v)] for i, v in rows}
+    fits = {q: sorted((-s, i) for i in whole if i != q and -(1 << 63) <= (s := sum(a * b for a, b in zip(whole[q], whole[i]))) < 1 << 63) for q in whole}
+    vectors = top_k.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = {tuple(r) for r in top_k.top_k(vectors, vectors, 5, 40).collect()}
+    assert got == {(q, rank, i, -s) for q in whole for rank, (s, i) in enumerate(fits[q][:5], 1)}
+    assert {60, 61, 62} <= {i for _, _, i, _ in got}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     """Made-up captures of two pages under several spellings of their URLs."""
     day = lambda d: datetime(2024, 1, d)
