@@ -2,8 +2,9 @@
 
 Every source is used whole as often as its target allows.  The rest of the
 target is filled in the order of exponential keys, which favour documents of
-higher quality weight, up to the word: the last document gives the words that
-are still missing.  Sums over keys are taken over narrow key ranges first, so
+higher quality weight.  The last document is taken whole or not at all, whichever
+comes nearer the target; only where both miss it by too much does the document give
+just the words that are still missing.  Sums over keys are taken over narrow key ranges first, so
 that only the one range of each source that holds its cut is sorted.
 """
 
@@ -18,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 """Weights of the sources in code-point order, repeating."""
 MOST_EPOCHS = 3
+NEAR = 0.001
+"""Share of its target by which a source may miss it so that no document is cut."""
 RANGE_ROWS = 250_000
 """Documents that one key range of the largest source should have at most, about."""
 
@@ -61,8 +64,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 def source_cuts(measured: DataFrame) -> DataFrame:
     """(source, size, key) -> one row per source: size, target, whole epochs, and the
-    key up to which documents are used once more; rows at that very key share what is
-    left by size."""
+    key up to which documents are used once more; rows at that very key share
+    ``cut_words`` by size, which is all of their words or none where that comes near the target."""
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     most_rows = sizes.agg(F.max("n")).first()[0] or 0
     ranges_per_octave = max(64, -(-most_rows // RANGE_ROWS))
@@ -84,7 +87,11 @@ def source_cuts(measured: DataFrame) -> DataFrame:
     inside = measured.withColumn("key_range", key_range).join(at_range, F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("cut_range")))
     by_key = inside.groupBy("source", "key").agg(F.sum("size").alias("size"), F.max("skipped").alias("skipped"))
     at_key = cut(by_key, "key").select(F.col("source").alias("of"), F.col("key").alias("cut_key"), (F.col("left") - F.col("before")).alias("cut_words"), F.col("size").alias("cut_size"))
-    return stored(sources.join(at_key, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "left"), "source_cuts")
+    cuts = sources.join(at_key, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "left")
+    missing, over = F.col("cut_words"), F.col("cut_size") - F.col("cut_words")
+    uncut = F.when(over <= missing, F.col("cut_size")).otherwise(0)
+    cuts = cuts.withColumn("cut_words", F.when(F.least(missing, over) <= NEAR * F.col("target"), uncut).otherwise(missing))
+    return stored(cuts, "source_cuts")
 
 
 def words_taken(size: Column, key: Column) -> Column:
@@ -111,8 +118,8 @@ def first_words(text: Column, words: Column) -> Column:
 
 
 def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """The mix itself: documents repeated as often as it takes them whole, and the
-    last one of a source cut after the words it still gives.  Columns stay as they
+    """The mix itself: documents repeated as often as it takes them whole, and the last
+    one of a source, if it is cut, up to the words it still gives.  Columns stay as they
     are, with ``n_chars`` counted anew where there is one; documents without words
     are in no mix.
     """

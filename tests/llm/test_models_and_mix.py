@@ -126,6 +126,18 @@ def test_mixed_documents_hold_the_words_taken(spark, odd_docs, odd_dir, awkward_
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mix_takes_small_documents_whole(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(7 + i % 5)), f"s{i % 3}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts, sizes, got = {i: t for i, t, _ in rows}, defaultdict(int), defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    for r in mixing.mix_documents(docs).collect():
+        assert r.text == texts[r.doc_id]
+        got[r.source] += len(r.text.split())
+    assert all(abs(got[s] - t) <= 6 for s, t in plain_targets(sizes).items())
+
+
 def test_better_documents_come_first(spark):
     """Of documents alike but for signs, those with few are taken more often."""
     rows = [(i, "a fine text " * 5 + ("$$$ %%% " * 5 if i % 2 else "of words "), "s0" if i < 600 else "s1") for i in range(1200)]
