@@ -56,7 +56,12 @@ def shingle_sets(texts: list) -> list[np.ndarray]:
         same = np.flatnonzero(words.text[k:] == words.text[: n - k]) if k < n else np.empty(0, np.intp)
         shingles[same] += mixed(hashes[same + k] ^ _STEPS[k])
     shingles = mixed(shingles)
-    return [np.unique(shingles[a : a + max(c - SHINGLE_WORDS + 1, min(c, 1))]) for a, c in zip(first, count)]
+    sets = []
+    for begin, size in zip(first.tolist(), np.maximum(count - SHINGLE_WORDS + 1, np.minimum(count, 1)).tolist()):
+        own = shingles[begin : begin + size]
+        own.sort()
+        sets.append(own[np.diff(own, prepend=~own[:1]) != 0])
+    return sets
 
 
 def packed(numbers: np.ndarray) -> bytes:

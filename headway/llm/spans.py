@@ -35,8 +35,8 @@ def event_table() -> np.ndarray:
 
 
 _EVENTS = event_table()
-_IN_WORD = (_EVENTS[0] & START).astype(np.intp)
-"""State after each byte."""
+_ROW = (_EVENTS[0] & START).astype(np.uint16) * 256
+"""Where the table's row for the state after each byte begins."""
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -91,10 +91,10 @@ def find_words(texts: list) -> Words:
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
     data = np.frombuffer(b" ".join([*texts, bytes(8)]), np.uint8)
     body = data[: bounds[-1]]
-    state = np.zeros(len(body), np.intp)
-    state[1:] = _IN_WORD[body[:-1]]
-    events = _EVENTS[state, body]
-    starts, ends = np.flatnonzero(events & START), np.flatnonzero(events & END)
+    place = body.astype(np.uint16)
+    place[1:] += _ROW[body[:-1]]
+    events = _EVENTS.ravel()[place]
+    starts, ends = np.flatnonzero((events & START) != 0), np.flatnonzero((events & END) != 0)
     return Words(data, events, bounds, starts, ends, np.searchsorted(bounds, starts, "right") - 1)
 
 
