@@ -10,26 +10,23 @@ from __future__ import annotations
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.operators import linear
+from headway.operators import boosting, linear
 from headway.operators.split import N_FOLDS, NUMERIC_FEATURES
 
 RIDGE_ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
-# Boosted trees: 50 trees, learning rate 0.1, row and feature subsampling 0.8,
-# at least 20 rows per leaf.  MLlib caps depth, not leaves: depth 3 keeps every
-# tree within 15 leaves (at most 8).
-BOOSTED_PARAMS = dict(maxIter=50, stepSize=0.1, maxDepth=3, minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="0.8")
-BOOSTED_SPACE = dict(stepSize=[0.05, 0.1, 0.2], maxDepth=[2, 3, 4], maxIter=[10, 20, 30, 40, 50])
+BOOSTED = boosting.Settings()
+BOOSTED_SPACE = dict(rate=[0.05, 0.1, 0.2], leaves=[7, 15, 31], trees=[10, 20, 30, 40, 50])
 FOREST_SPACE = dict(numTrees=list(range(10, 55, 5)), maxDepth=[4, 6, 8, 10])
 FOREST_DRAWS = 20
 DEFAULT_SEED = 42
@@ -237,17 +234,9 @@ def _max_bins(df: DataFrame) -> int:
     return max(32, n + 2)
 
 
-def boosted_regressor(max_bins: int = 32, seed: int = DEFAULT_SEED, **overrides) -> GBTRegressor:
-    params = {**BOOSTED_PARAMS, **overrides}
-    return GBTRegressor(featuresCol="features", labelCol="target", predictionCol="prediction", lossType="squared", maxBins=max_bins, seed=seed, **params)
-
-
-def fit_boosted(train: DataFrame, seed: int = DEFAULT_SEED, **overrides) -> PipelineModel:
-    data = deterministic_input(train).persist()
-    try:
-        return tree_pipeline(boosted_regressor(_max_bins(data), seed, **overrides)).fit(data)
-    finally:
-        data.unpersist()
+def fit_boosted(train: DataFrame, seed: int = DEFAULT_SEED) -> boosting.BoostedTrees:
+    """The project's boosted trees: 50 trees of at most 15 leaves."""
+    return boosting.fit(train, list(NUMERIC_FEATURES), [boosting.Task(replace(BOOSTED, seed=seed))])[0]
 
 
 def forest_regressor(num_trees: int, max_depth: int, max_bins: int = 32, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
@@ -318,35 +307,28 @@ def tune_forest(matrix: DataFrame, k: int = N_FOLDS, seed: int = DEFAULT_SEED, d
 
 
 def boosted_candidates(space: dict = BOOSTED_SPACE) -> list[tuple[float, int, int]]:
-    """Every (stepSize, maxDepth, maxIter) of ``space``."""
-    return list(itertools.product(space["stepSize"], space["maxDepth"], space["maxIter"]))
+    """Every (rate, leaves, trees) of ``space``."""
+    return list(itertools.product(space["rate"], space["leaves"], space["trees"]))
 
 
-def tune_boosted(matrix: DataFrame, space: dict = BOOSTED_SPACE, k: int = N_FOLDS, seed: int = DEFAULT_SEED, threads: int = 4) -> list[tuple]:
+def tune_boosted(matrix: DataFrame, space: dict = BOOSTED_SPACE, k: int = N_FOLDS, seed: int = DEFAULT_SEED) -> list[tuple]:
     """(candidate, fold, MAE) of every candidate over the expanding folds.
 
-    Boosting adds one tree after another, so one fit per (fold, stepSize, maxDepth)
-    with the most trees scores every smaller number of trees, too.
+    All folds and settings grow side by side.  Boosting adds one tree after another, so
+    the first trees of the longest fit score every smaller number of trees, too.
     """
-    train = matrix.filter(F.col("split") == "train").persist()
-    bins, most = _max_bins(train), max(space["maxIter"])
-
-    def run(job):
-        f, step, depth = job
-        tr, va = deterministic_input(train.filter(F.col("_seg") <= f)), train.filter(F.col("_seg") == f + 1)
-        if va.isEmpty() or tr.isEmpty():
-            return []
-        model = tree_pipeline(boosted_regressor(bins, seed, stepSize=step, maxDepth=depth, maxIter=most)).fit(tr)
-        maes = model.stages[-1].evaluateEachIteration(PipelineModel(stages=model.stages[:-1]).transform(va), "absolute")
-        return [((step, depth, n), f, float(maes[n - 1])) for n in space["maxIter"]]
-
-    try:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            return [s for part in pool.map(run, itertools.product(range(k), space["stepSize"], space["maxDepth"])) for s in part]
-    finally:
-        train.unpersist()
-
-
-def tree_predictions(model: PipelineModel, matrix: DataFrame) -> DataFrame:
+    train = matrix.filter(F.col("split") == "train")
+    runs = list(itertools.product(range(k), space["rate"], space["leaves"]))
+    settings = [replace(BOOSTED, rate=rate, leaves=leaves, trees=max(space["trees"]), seed=seed) for _, rate, leaves in runs]
+    models = boosting.fit(train, list(NUMERIC_FEATURES), [boosting.Task(s, until=f + 1) for s, (f, _, _) in zip(settings, runs)], "_seg")
+    shorter = [replace(m, trees=m.trees[:n]) for m in models for n in space["trees"]]
+    error = F.abs(F.col("target") - F.col("_p"))
+    scored = boosting.with_predictions(train.filter("_seg > 0"), shorter).select("_seg", "target", F.posexplode("_predictions").alias("_i", "_p"))
+    maes = {(r["_seg"], r["_i"]): r["mae"] for r in scored.groupBy("_seg", "_i").agg(F.avg(error).alias("mae")).collect()}  # one row for each fold and candidate
+    every = [(f, (rate, leaves, n)) for f, rate, leaves in runs for n in space["trees"]]
+    return [(c, f, float(maes[f + 1, i])) for i, (f, c) in enumerate(every) if (f + 1, i) in maes]
+
+
+def tree_predictions(model: PipelineModel | boosting.BoostedTrees, matrix: DataFrame) -> DataFrame:
     test = matrix.filter(F.col("split") == "test")
     return model.transform(test).select("timestamp", "line", F.col("target").alias("actual"), F.col("prediction").cast("double").alias("prediction"))

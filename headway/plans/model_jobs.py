@@ -105,7 +105,7 @@ def tune_model(spark: SparkSession, data_dir: str, family: str = "ridge") -> Dat
         scores, label = fr.scores, (lambda c: f"numTrees={c[0]},maxDepth={c[1]}")
     elif family == "boosted":
         scores = md.tune_boosted(m)
-        cands, label = md.boosted_candidates(), (lambda c: f"stepSize={c[0]:g},maxDepth={c[1]},maxIter={c[2]}")
+        cands, label = md.boosted_candidates(), (lambda c: f"rate={c[0]:g},leaves={c[1]},trees={c[2]}")
     else:
         raise ValueError("family must be 'ridge', 'forest' or 'boosted'")
     best = md.choose(cands, scores)

@@ -139,7 +139,7 @@ def score_with_run(
     sc.feature_gaps(rows, names).write.parquet(os.path.join(out, "feature_gaps"))
 
     rows = rows.select("request_id", "line", "target_time", *[(F.coalesce(c, F.lit(0.0)) if c in rows.columns else F.lit(0.0)).alias(c) for c in names])
-    scored = boosted.pipeline.transform(linear.with_prediction(rows, ridge, "_ridge"))
+    scored = boosted.trees.transform(linear.with_prediction(rows, ridge, "_ridge"))
     best = F.greatest(F.col("prediction"), F.lit(0.0))
     return sc.with_residual_quantiles(scored, boosted.quantiles).select(
         "request_id", "line", "target_time", F.greatest(F.col("_ridge"), F.lit(0.0)).alias("pred_ridge"), best.alias("pred_best"),

@@ -5,14 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.operators import arima
+from headway.operators import arima, boosting
 from headway.operators import evaluation as ev
 from headway.operators import explain as ex
 from headway.operators import features as feat
@@ -77,18 +76,9 @@ def tree_attributions(spark: SparkSession, data_dir: str, background_rows: int =
     return _attribute_trees(md.fit_boosted(m.filter(F.col("split") == "train"), seed), m, background_rows, seed)
 
 
-def _attribute_trees(model: PipelineModel, m: DataFrame, background_rows: int, seed: int) -> DataFrame:
-    spark, train = m.sparkSession, m.filter(F.col("split") == "train")
-    path = os.path.join(new_output_dir(spark, "boosted"), "gbt")
-    gbt = model.stages[-1]
-    gbt.write().overwrite().save(path)
-    trees = ex.load_trees(path, spark, list(gbt.treeWeights))
-    prep = PipelineModel(stages=model.stages[:-1])
-    bg_rows = train.orderBy(F.xxhash64(F.lit(seed), "timestamp", "line")).limit(background_rows)
-    bg = np.array([r["features"].toArray() for r in prep.transform(bg_rows).select("features").collect()])
-    test = prep.transform(m.filter(F.col("split") == "test"))
-    names = list(sp.NUMERIC_FEATURES) + ["line"]
-    return ex.tree_attributions(test, "features", names, trees, bg)
+def _attribute_trees(model: boosting.BoostedTrees, m: DataFrame, background_rows: int, seed: int) -> DataFrame:
+    background = m.filter(F.col("split") == "train").orderBy(F.xxhash64(F.lit(seed), "timestamp", "line")).limit(background_rows)
+    return ex.tree_attributions(m.filter(F.col("split") == "test"), model, background)
 
 
 # ------------------------------------------------------------ the training run
@@ -137,8 +127,8 @@ def train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, ru
     models = os.path.join(out, "models", run_id)
     model_store.save_model(
         model_store.StoredModel(
-            kind="pipeline", numeric_features=list(sp.NUMERIC_FEATURES), categorical_features=list(sp.CATEGORICAL_FEATURES), quantiles=q,
-            run_id=run_id, periods_per_hour=cadence.periods_per_hour, pipeline=boosted,
+            kind="trees", numeric_features=list(sp.NUMERIC_FEATURES), categorical_features=list(sp.CATEGORICAL_FEATURES), quantiles=q,
+            run_id=run_id, periods_per_hour=cadence.periods_per_hour, trees=boosted,
         ),
         os.path.join(models, "boosted"),
     )
@@ -163,7 +153,7 @@ def explain_stored_run(spark: SparkSession, run_dir: str, run_id: str, backgroun
     models = os.path.join(run_dir, "models", run_id)
     fit, _ = load_linear(spark, os.path.join(models, "ridge"))
     ridge = ex.linear_importance(m.filter(F.col("split") == "test"), fit).select("feature", F.round("importance", 9).alias("ridge_importance"))
-    trees = _attribute_trees(model_store.load_model(spark, os.path.join(models, "boosted")).pipeline, m, background_rows, seed)
+    trees = _attribute_trees(model_store.load_model(spark, os.path.join(models, "boosted")).trees, m, background_rows, seed)
     best = trees.groupBy("feature").agg(F.round(F.avg(F.abs("contribution")), 9).alias("best_importance"))
     # One row per feature reaches this window.
     rank = F.row_number().over(Window.orderBy(F.col("best_importance").desc(), "feature")).cast("int").alias("rank")
@@ -220,21 +210,16 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- experiments
 
 
-def _boosted_metrics(m: DataFrame, features: list[str], seed: int) -> tuple[float, float, float]:
-    numeric = [c for c in features if c != "line"]
-    with_line = "line" in features
-    train = md.deterministic_input(m.filter(F.col("split") == "train")).persist()
-    try:
-        pipe = md.tree_pipeline_for(numeric, with_line, md.boosted_regressor(md._max_bins(train), seed))
-        model = pipe.fit(train)
-    finally:
-        train.unpersist()
-    test = model.transform(m.filter(F.col("split") == "test"))
-    r = test.agg(*ev.metric_aggs(F.col("target"), F.col("prediction"))).first()
-    return float(r["mae"]), float(r["rmse"]), float(r["r2"])
+def _boosted_metrics(m: DataFrame, feature_lists: list[list[str]], seed: int) -> list[tuple[float, float, float]]:
+    """Test MAE, RMSE and R2 of the boosted configuration on each list of features, fitted side by side."""
+    settings = replace(md.BOOSTED, seed=seed)
+    models = boosting.fit(m.filter(F.col("split") == "train"), list(sp.NUMERIC_FEATURES), [boosting.Task(settings, features=tuple(f)) for f in feature_lists])
+    scored = boosting.with_predictions(m.filter(F.col("split") == "test"), models).select("target", F.posexplode("_predictions").alias("_model", "prediction"))
+    found = {r["_model"]: r for r in scored.groupBy("_model").agg(*ev.metric_aggs(F.col("target"), F.col("prediction"))).collect()}  # one row for each list
+    return [tuple(float(found[i][c]) for c in ("mae", "rmse", "r2")) for i in range(len(models))]
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_SEED, threads: int = 3) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_SEED) -> DataFrame:
     """Refit the boosted configuration without each feature group; report test
     metrics and the MAE change against the full model, beside the mean baseline."""
     m = prepared_matrix(spark, data_dir)
@@ -243,8 +228,8 @@ def feature_ablation(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_
         kept = [c for c in FULL_FEATURES if c not in cols]
         if len(kept) < len(FULL_FEATURES):
             configs.append((f"without_{g}", kept))
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(lambda c: (c[0], len(c[1]), *_boosted_metrics(m, c[1], seed)), configs))
+    metrics = _boosted_metrics(m, [features for _, features in configs], seed)
+    results = [(name, len(features), *values) for (name, features), values in zip(configs, metrics)]
     mean = m.filter(F.col("split") == "train").agg(F.avg("target")).first()[0]
     r = m.filter(F.col("split") == "test").agg(*ev.metric_aggs(F.col("target"), F.lit(float(mean)))).first()
     results.append(("mean_baseline", 0, float(r["mae"]), float(r["rmse"]), float(r["r2"])))
@@ -255,9 +240,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_SEED) -> DataFrame:
     """The boosted configuration on the earlier 21-feature list and on all 37."""
-    m = prepared_matrix(spark, data_dir)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        red, full = pool.map(lambda f: _boosted_metrics(m, f, seed), [REDUCED_FEATURES, FULL_FEATURES])
+    red, full = _boosted_metrics(prepared_matrix(spark, data_dir), [REDUCED_FEATURES, FULL_FEATURES], seed)
     pct = 100.0 * (red[0] - full[0]) / red[0] if red[0] else None
     rows = [("reduced", len(REDUCED_FEATURES), *red, pct), ("full", len(FULL_FEATURES), *full, pct)]
     return spark.createDataFrame(rows, "name string, n_features int, mae double, rmse double, r2 double, mae_reduction_pct double")
@@ -268,35 +251,22 @@ def learning_sizes(n: int) -> list[int]:
     return [min(n, max(MIN_LEARNING_ROWS, i * n // 10)) for i in range(1, 11)]
 
 
-def learning_curve(spark: SparkSession, data_dir: str, model: str = "mean", seed: int = md.DEFAULT_SEED) -> DataFrame:
-    """Fit on the earliest 10%, 20% .. 100% of training rows (at least 10) and
-    report train and test MAE, convergence and a bias/variance diagnosis.
-
-    ``model="mean"`` fits every fraction in two aggregation passes;
-    ``model="boosted"`` refits the boosted configuration per fraction.
-    """
+def learning_curve(spark: SparkSession, data_dir: str, seed: int = md.DEFAULT_SEED) -> DataFrame:
+    """Fit the boosted configuration on the earliest 10%, 20% .. 100% of training rows
+    (at least 10) and report train and test MAE, convergence and a bias/variance
+    diagnosis.  The ten models grow side by side over one set of passes."""
     m = prepared_matrix(spark, data_dir)
-    train = with_global_index(m.filter(F.col("split") == "train").drop("row_index"), name="_li")
-    test = m.filter(F.col("split") == "test")
-    n = train.count()
-    sizes = learning_sizes(n)
-    y = F.col("target")
-    if model == "mean":
-        r = train.agg(*[F.avg(F.when(F.col("_li") < k, y)).alias(f"m{i}") for i, k in enumerate(sizes)]).first()
-        means = [float(r[f"m{i}"]) if r[f"m{i}"] is not None else None for i in range(len(sizes))]
-        tr = train.agg(*[F.avg(F.when(F.col("_li") < k, F.abs(y - F.lit(mu)))).alias(f"t{i}") for i, (k, mu) in enumerate(zip(sizes, means))]).first()
-        te = test.agg(*[F.avg(F.abs(y - F.lit(mu))).alias(f"e{i}") for i, mu in enumerate(means)]).first()
-        points = [(tr[f"t{i}"], te[f"e{i}"]) for i in range(len(sizes))]
-    elif model == "boosted":
-        points = []
-        for k in sizes:
-            sub = md.deterministic_input(train.filter(F.col("_li") < k))
-            fitted = md.tree_pipeline(md.boosted_regressor(md._max_bins(sub), seed)).fit(sub)
-            a = fitted.transform(sub).agg(F.avg(F.abs(y - F.col("prediction")))).first()[0]
-            b = fitted.transform(test).agg(F.avg(F.abs(y - F.col("prediction")))).first()[0]
-            points.append((a, b))
-    else:
-        raise ValueError("model must be 'mean' or 'boosted'")
+    rows = with_global_index(m.drop("row_index"), name="_li")  # training rows come first
+    train = rows.filter(F.col("split") == "train")
+    sizes = learning_sizes(train.count())
+    models = boosting.fit(train, list(sp.NUMERIC_FEATURES), [boosting.Task(replace(md.BOOSTED, seed=seed), until=k) for k in sizes], "_li")
+    scored = boosting.with_predictions(rows, models)
+    error = lambda i: F.abs(F.col("target") - F.col("_predictions")[i])
+    found = scored.agg(
+        *[F.avg(F.when((F.col("split") == "train") & (F.col("_li") < k), error(i))).alias(f"train{i}") for i, k in enumerate(sizes)],
+        *[F.avg(F.when(F.col("split") == "test", error(i))).alias(f"test{i}") for i in range(len(sizes))],
+    ).first()
+    points = [(found[f"train{i}"], found[f"test{i}"]) for i in range(len(sizes))]
     rows, converged = [], False
     for i, (f, k, (tr_mae, te_mae)) in enumerate(zip(LEARNING_FRACTIONS, sizes, points)):
         if i > 0 and not converged and te_mae is not None and points[i - 1][1] is not None and abs(te_mae - points[i - 1][1]) < 0.01:

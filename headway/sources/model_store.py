@@ -1,6 +1,6 @@
 """Saving and loading trained models with their side tables.
 
-A model folder holds the fitted model (an MLlib ``PipelineModel`` or a
+A model folder holds the fitted model (boosted trees, coefficients or a
 per-line value table), the feature lists, the residual quantiles and the
 cadence as parquet and JSON, so a scoring job elsewhere loads it once and
 scores exactly as the training job would.
@@ -12,13 +12,14 @@ import json
 import os
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.operators.boosting import BoostedTrees
+
 
 @dataclass
 class StoredModel:
-    kind: str  # "last_value" (per-line values), "pipeline" (MLlib) or "linear" (coefficients in extra)
+    kind: str  # "last_value" (per-line values), "trees" (boosted) or "linear" (coefficients in extra)
     numeric_features: list[str]
     categorical_features: list[str]
     quantiles: DataFrame
@@ -26,7 +27,7 @@ class StoredModel:
     periods_per_hour: float | None = None
     values: DataFrame | None = None
     fallback: float | None = None
-    pipeline: PipelineModel | None = None
+    trees: BoostedTrees | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -48,8 +49,9 @@ def save_model(m: StoredModel, path: str) -> str:
     m.quantiles.write.mode("overwrite").parquet(os.path.join(path, "quantiles"))
     if m.kind == "last_value":
         m.values.write.mode("overwrite").parquet(os.path.join(path, "values"))
-    elif m.kind == "pipeline":
-        m.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
+    elif m.kind == "trees":
+        _write_json(spark, os.path.join(path, "trees"), m.trees.to_dict())
+        m.trees.lines.write.mode("overwrite").parquet(os.path.join(path, "lines"))
     return path
 
 
@@ -62,6 +64,6 @@ def load_model(spark: SparkSession, path: str) -> StoredModel:
     )
     if m.kind == "last_value":
         m.values = spark.read.parquet(os.path.join(path, "values"))
-    elif m.kind == "pipeline":
-        m.pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
+    elif m.kind == "trees":
+        m.trees = BoostedTrees.from_dict(_read_json(spark, os.path.join(path, "trees")), spark.read.parquet(os.path.join(path, "lines")))
     return m

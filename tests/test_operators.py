@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from headway.functions.status import four_band, three_band
 from headway.operators import evaluation as ev
 from headway.operators import explain as ex
+from headway.operators.boosting import Tree
 from headway.operators import features as feat
 from headway.operators import linear
 from headway.operators import models as md
@@ -227,7 +228,7 @@ def test_ridge_statistics_do_not_depend_on_batching(spark):
             assert np.allclose(a, b)
 
 
-def _brute_force_shap(trees, x, z):
+def _brute_force_shap(predict, x, z):
     d = x.shape[0]
     phi = np.zeros(d)
     for i in range(d):
@@ -235,31 +236,22 @@ def _brute_force_shap(trees, x, z):
         for r in range(len(others) + 1):
             for s in itertools.combinations(others, r):
                 w = math.factorial(len(s)) * math.factorial(d - len(s) - 1) / math.factorial(d)
-                with_i = np.where(np.isin(np.arange(d), list(s) + [i]), x, z)[None, :]
-                without = np.where(np.isin(np.arange(d), list(s)), x, z)[None, :]
-                phi[i] += w * (ex.tree_predict(trees, with_i)[0] - ex.tree_predict(trees, without)[0])
+                with_i, without = (np.where(np.isin(np.arange(d), members), x, z) for members in ([*s, i], list(s)))
+                phi[i] += w * (predict(with_i) - predict(without))
     return phi
 
 
 def test_shapley_kernel_matches_brute_force():
-    # Two made-up trees over four features, one split categorical.
-    t1 = {"weight": 1.0, "leaves": [
-        (1.0, [(0, False, (0.5,), True), (1, False, (0.2,), True)]),
-        (2.0, [(0, False, (0.5,), True), (1, False, (0.2,), False)]),
-        (5.0, [(0, False, (0.5,), False), (0, False, (0.9,), True)]),
-        (7.0, [(0, False, (0.5,), False), (0, False, (0.9,), False)]),
-    ]}
-    t2 = {"weight": 0.5, "leaves": [
-        (3.0, [(3, True, (0.0, 2.0), True), (2, False, (1.0,), True)]),
-        (-1.0, [(3, True, (0.0, 2.0), True), (2, False, (1.0,), False)]),
-        (4.0, [(3, True, (0.0, 2.0), False)]),
-    ]}
-    trees = [t1, t2]
+    # Two made-up trees over four features; the first splits one feature twice.
+    bits = lambda *bins: sum(1 << b for b in bins)
+    t1 = Tree(np.array([0, 1, 0, -1, -1, -1, -1]), np.array([bits(0, 1), bits(0, 3), bits(0, 1, 2), 0, 0, 0, 0], np.uint64),
+              np.array([1, 3, 5, -1, -1, -1, -1]), np.array([0, 0, 0, 1.0, 2.0, 5.0, 7.0]))
+    t2 = Tree(np.array([3, 2, -1, -1, -1]), np.array([bits(0, 2), bits(1), 0, 0, 0], np.uint64), np.array([1, 3, -1, -1, -1]), np.array([0, 0, 4.0, 1.5, -0.5]))
     rng = np.random.default_rng(3)
-    x = np.column_stack([rng.random(5), rng.random(5), rng.random(5) * 2, rng.integers(0, 3, 5)]).astype(float)
-    z = np.column_stack([rng.random(4), rng.random(4), rng.random(4) * 2, rng.integers(0, 3, 4)]).astype(float)
-    phi = ex.interventional_shap(trees, x, z)
-    for k in range(x.shape[0]):
-        brute = np.mean([_brute_force_shap(trees, x[k], z[b]) for b in range(z.shape[0])], axis=0)
+    x, z = rng.integers(0, 4, (4, 12)).astype(np.uint8), rng.integers(0, 4, (4, 9)).astype(np.uint8)
+    predict = lambda bins: sum(t.value[t.leaf(bins)] for t in (t1, t2))
+    phi = ex.interventional_shap(ex.with_background([t1, t2], z), x)
+    for k in range(x.shape[1]):
+        brute = np.mean([_brute_force_shap(lambda b: predict(b[:, None])[0], x[:, k], z[:, b]) for b in range(z.shape[1])], axis=0)
         assert np.allclose(phi[k], brute, atol=1e-12)
-    assert np.allclose(phi.sum(1) + ex.tree_predict(trees, z).mean(), ex.tree_predict(trees, x))
+    assert np.allclose(phi.sum(1) + predict(z).mean(), predict(x))

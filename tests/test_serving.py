@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -81,9 +80,5 @@ def test_stored_run_is_explained_without_fitting(spark, sf0001, monkeypatch):
     want = single.groupby(["timestamp", "line", "feature"])["contribution"].sum().abs().groupby("feature").mean()
     for feature, value in want.items():
         assert got[feature]["ridge_importance"] == pytest.approx(value, abs=1e-8)
-    used = {f for t in model_store.load_model(spark, f"{run_dir}/models/run_1/boosted").pipeline.stages[-1].trees for f in _split_features(t)}
+    used = {int(f) for t in model_store.load_model(spark, f"{run_dir}/models/run_1/boosted").trees.trees for f in t.feature if f >= 0}
     assert {f for f in got if got[f]["best_importance"] > 0} <= {training_jobs.FULL_FEATURES[i] for i in used}
-
-
-def _split_features(tree) -> set[int]:
-    return {int(i) for i in re.findall(r"feature (\d+)", tree.toDebugString)}

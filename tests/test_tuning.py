@@ -1,22 +1,67 @@
-"""Tuning of the boosted trees: each score belongs to a model fitted with exactly those settings."""
+"""The project's boosted trees: tuning, learning curve and experiments agree with single fits."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from headway.operators import boosting
 from headway.operators import models as md
-from headway.plans import model_jobs
+from headway.plans import model_jobs, training_jobs
+
+
+@pytest.fixture(scope="module")
+def matrix(spark, sf0001):
+    return model_jobs.prepared_matrix(spark, sf0001)
+
 
+@pytest.fixture(scope="module")
+def predictions(spark, sf0001):
+    return model_jobs.boosted_model(spark, sf0001).toPandas()
 
-def test_smaller_tree_counts_are_scored_from_one_fit(spark, sf0001):
-    m = model_jobs.prepared_matrix(spark, sf0001)
-    space = dict(stepSize=[0.2], maxDepth=[2], maxIter=[2, 4])
-    scores = {(c, fold): mae for c, fold, mae in md.tune_boosted(m, space, k=2)}
+
+def test_smaller_tree_counts_are_scored_from_one_fit(matrix):
+    space = dict(rate=[0.2], leaves=[4], trees=[2, 4])
+    scores = {(c, fold): mae for c, fold, mae in md.tune_boosted(matrix, space, k=2)}
     assert set(scores) == {(c, fold) for c in md.boosted_candidates(space) for fold in (0, 1)}
-    train = md.deterministic_input(m.filter("_seg = 0"))
     for trees in (2, 4):
-        bins = md._max_bins(m.filter("split = 'train'"))
-        model = md.tree_pipeline(md.boosted_regressor(bins, stepSize=0.2, maxDepth=2, maxIter=trees)).fit(train)
-        mae = model.transform(m.filter("_seg = 1")).agg(F.avg(F.abs(F.col("target") - F.col("prediction")))).first()[0]
-        assert scores[((0.2, 2, trees), 0)] == pytest.approx(mae)
+        settings = replace(md.BOOSTED, rate=0.2, leaves=4, trees=trees)
+        # the same bins as in the search, which sees all training rows
+        model, = boosting.fit(matrix.filter("split = 'train'"), list(md.NUMERIC_FEATURES), [boosting.Task(settings, until=1)], "_seg")
+        mae = model.transform(matrix.filter("_seg = 1")).agg(F.avg(F.abs(F.col("target") - F.col("prediction")))).first()[0]
+        assert scores[((0.2, 4, trees), 0)] == pytest.approx(mae)
+
+
+def test_boosted_model_beats_the_mean_and_repeats(spark, sf0001, predictions):
+    mean = model_jobs.mean_baseline(spark, sf0001).toPandas()
+    mae = lambda p: (p["actual"] - p["prediction"]).abs().mean()
+    assert mae(predictions) < mae(mean)
+    again = model_jobs.boosted_model(spark, sf0001).toPandas()
+    key = ["timestamp", "line"]
+    assert again.sort_values(key, ignore_index=True).equals(predictions.sort_values(key, ignore_index=True))
+
+
+def test_learning_curve_ends_at_the_boosted_model(spark, sf0001, matrix, predictions):
+    curve = training_jobs.learning_curve(spark, sf0001).toPandas().sort_values("fraction")
+    assert curve["n_train"].tolist() == training_jobs.learning_sizes(matrix.filter("split = 'train'").count())
+    assert curve["test_mae"].iloc[-1] == pytest.approx((predictions["actual"] - predictions["prediction"]).abs().mean())
+    assert curve["train_mae"].iloc[-1] < curve["test_mae"].iloc[-1] + 0.5
+
+
+def test_experiments_share_the_full_model(spark, sf0001, predictions):
+    full = (predictions["actual"] - predictions["prediction"]).abs().mean()
+    ablation = {r.configuration: r for r in training_jobs.feature_ablation(spark, sf0001).collect()}
+    compared = {r.name: r for r in training_jobs.feature_set_comparison(spark, sf0001).collect()}
+    assert ablation["full"].mae == pytest.approx(full) and compared["full"].mae == pytest.approx(full)
+    assert ablation["without_weather"].n_features == 31 and compared["reduced"].n_features == 21
+    assert ablation["mean_baseline"].mae > full
+
+
+def test_forest_beats_the_mean(spark, matrix, monkeypatch):
+    monkeypatch.setitem(md.FOREST_SPACE, "numTrees", [5])
+    monkeypatch.setitem(md.FOREST_SPACE, "maxDepth", [4])
+    rows = md.tree_predictions(md.tune_forest(matrix, k=2, draws=1).model, matrix).toPandas()
+    mean = matrix.filter("split = 'train'").agg(F.avg("target")).first()[0]
+    assert (rows["actual"] - rows["prediction"]).abs().mean() < (rows["actual"] - mean).abs().mean()
