@@ -49,16 +49,18 @@ class ByteConvNet:
         patches = np.lib.stride_tricks.as_strided(e, (len(x), places, rows), (e.strides[0], e.strides[1], e.itemsize))
         return (patches.reshape(-1, rows) @ self.kernel).reshape(len(x), places, -1)
 
-    def train(self, x: np.ndarray, y: np.ndarray, steps: int = 1500, batch: int = 32, rate: float = 0.01, seed: int = 7) -> "ByteConvNet":
-        """Fit to windows ``x`` (rows of bytes) with class numbers ``y``, by Adam."""
+    def train(self, texts: list[np.ndarray], y: np.ndarray, steps: int = 1500, batch: int = 32, rate: float = 0.01, seed: int = 7) -> "ByteConvNet":
+        """Fit to texts, each given by all its windows (rows of bytes), with class numbers
+        ``y``, by Adam.  A text gives one window at random whenever its turn comes."""
         rng, order = np.random.default_rng(seed), np.empty(0, np.int64)
         first, second = [np.zeros_like(p) for p in self._params()], [np.zeros_like(p) for p in self._params()]
         for step in range(1, steps + 1):
             if len(order) < batch:
-                order = np.append(order, rng.permutation(len(x)))
+                order = np.append(order, rng.permutation(len(texts)))
             rows, order = order[:batch], order[batch:]
             now = rate * (1 - (step - 1) / steps)
-            for p, g, m, v in zip(self._params(), self._gradients(x[rows], y[rows]), first, second):
+            x = np.stack([texts[i][rng.integers(len(texts[i]))] for i in rows])
+            for p, g, m, v in zip(self._params(), self._gradients(x, y[rows]), first, second):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= now * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)

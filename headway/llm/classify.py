@@ -21,8 +21,6 @@ WINDOW, STEP = 256, 240
 """Bytes in a window, and from one window's start to the next."""
 SAMPLE_DOCS = 4000
 """Labelled documents to learn from, about; fewer if the table has fewer."""
-SAMPLE_WINDOWS = 4
-"""Windows of each such document, spread over its whole text."""
 KEEP_SCORE = 0.3
 
 
@@ -31,39 +29,44 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def sample_labelled(labelled: DataFrame, label: str, docs: int = SAMPLE_DOCS) -> DataFrame:
-    """About ``docs`` rows with a label, chosen by a hash of doc_id; each label gets
-    its share of them, but at least a tenth of an equal share where it has so many."""
+def label_shares(labelled: DataFrame, label: str, docs: int = SAMPLE_DOCS) -> dict:
+    """Which share of each label's documents to learn from, for about ``docs`` in all: each label
+    gets its share of them, but at least a tenth of an equal share where it has so many."""
     counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}  # one row for each class
-    if not counts:
-        return labelled
     total = sum(counts.values())
-    wanted = {k: max(docs * n / total, 0.1 * docs / len(counts)) / n for k, n in counts.items()}
+    return {k: max(docs * n / total, 0.1 * docs / len(counts)) / n for k, n in counts.items()}
+
+
+def drawn(doc_id: Column, share: Column | float) -> Column:
+    """Whether a hash of doc_id puts a document into a sample of this share of all."""
+    return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(1 << 20)) < share * (1 << 20)
+
+
+def sample_labelled(labelled: DataFrame, label: str, shares: dict) -> DataFrame:
+    """The rows that ``shares`` of each label draw."""
     share = F.lit(0.0)
-    for k, part in wanted.items():
+    for k, part in shares.items():
         share = F.when(F.col(label) == F.lit(k), part).otherwise(share)
-    return labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    return labelled.filter(drawn(F.col("doc_id"), share))
 
 
 def learn(sample: DataFrame, label: str) -> tuple[ByteConvNet | None, list]:
-    """A network trained on the sample's windows, and its classes in order; none without at least two classes."""
+    """A network trained on the windows of the sample's whole texts, and its classes in
+    order; none without at least two classes.  Each text counts alike, however long it is."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = []
-            for text, value in zip(b["text"], b[label]):
-                w = windows((text or "").encode("utf-8", "replace"), WINDOW, STEP)
-                rows += [(w[i].tobytes(), value) for i in np.unique(np.linspace(0, len(w) - 1, SAMPLE_WINDOWS).astype(int))]
-            yield pd.DataFrame(rows, columns=["window", "value"])
+            found = [windows((text or "").encode("utf-8", "replace"), WINDOW, STEP).tobytes() for text in b["text"]]
+            yield pd.DataFrame({"windows": found, "value": b[label]})
 
     kind = sample.schema[label].dataType.simpleString()
-    got = sample.select("text", label).mapInPandas(cut, f"window binary, value {kind}").toPandas()
+    got = sample.select("text", label).mapInPandas(cut, f"windows binary, value {kind}").toPandas()
     classes = sorted(got["value"].unique().tolist())
     if len(classes) < 2:
         return None, classes
-    got = got.sort_values(["window", "value"])
-    x = np.frombuffer(b"".join(got["window"]), np.uint8).reshape(-1, WINDOW)
-    return ByteConvNet(len(classes)).train(x, np.searchsorted(classes, got["value"])), classes
+    got = got.sort_values(["windows", "value"])
+    texts = [np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in got["windows"]]
+    return ByteConvNet(len(classes)).train(texts, np.searchsorted(classes, got["value"])), classes
 
 
 def predict_language(docs: DataFrame, net: ByteConvNet | None, classes: list[str]) -> DataFrame:
@@ -109,15 +112,16 @@ def quality_score(net: ByteConvNet | None, classes: list[int]) -> Column:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[ByteConvNet | None, list[int]]:
     """Learn ``labels.quality`` from the documents that are not held out."""
     known = labels.filter(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    sample = sample_labelled(known, "quality")
-    return learn(docs.select("doc_id", "text").join(sample, "doc_id"), "quality")
+    shares = label_shares(known, "quality")
+    near = docs.select("doc_id", "text").filter(drawn(F.col("doc_id"), max(shares.values(), default=0.0)))  # texts of few others move
+    return learn(near.join(sample_labelled(known, "quality", shares), "doc_id"), "quality")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from those with a known one."""
     docs = read_table(spark, data_dir, "documents")
     known = docs.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    net, classes = learn(sample_labelled(known, "lang"), "lang")
+    net, classes = learn(sample_labelled(known, "lang", label_shares(known, "lang")), "lang")
     return predict_language(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), net, classes).drop("text")
 
 
