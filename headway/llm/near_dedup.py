@@ -125,10 +125,13 @@ def near_duplicate_groups(docs: DataFrame, row: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The one document of each group that stays, with all its columns."""
+    """The one document of each group that stays, with all its columns.
+
+    Only the numbers of those that go are looked up, so texts need not be sorted.
+    """
     numbered, row = stored_with_row_id(docs, "numbered_documents")
-    stay = near_duplicate_groups(numbered, row).filter("row = first_row").select(F.col("row").alias(row))
-    return numbered.join(stay.hint("merge"), row, "left_semi").drop(row)
+    gone = near_duplicate_groups(numbered, row).filter("row <> first_row").select(F.col("row").alias(row))
+    return numbered.join(stored(gone, "near_duplicates"), row, "left_anti").drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
