@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.exact_dedup import text_digest
@@ -98,6 +98,12 @@ def distinct_texts(docs: DataFrame, row: str) -> DataFrame:
     return docs.groupBy(text_digest(F.col("text"))).agg(F.min(row).alias("row")).select("row")
 
 
+def lines_that_stay(gone: str) -> Column:
+    """Flags of a text's lines up to the last that goes, from the sorted places of those that go."""
+    before = F.slice(F.concat(F.array(F.lit(-1)), gone), F.lit(1), F.size(gone))
+    return F.flatten(F.zip_with(gone, before, lambda place, last: F.array_append(F.array_repeat(F.lit(True), place - last - 1), F.lit(False))))
+
+
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, count_copies: bool = True) -> DataFrame:
     """Take out all lines whose key is in at least ``min_documents`` documents.
 
@@ -117,15 +123,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, batch
         stretch = (F.col("part") >= k * parts // min(batches, parts)) & (F.col("part") < (k + 1) * parts // min(batches, parts))
         runs.add(counted.filter(stretch))
     common = stored(runs.common(), "common_lines")
-    gone = lines.join(common, KEY).groupBy("row").agg(F.collect_list("place").alias("gone"))
-    gone = stored(gone, "dropped_lines").withColumnRenamed("row", free_name(numbered, "of_row"))
-    of_row, places = gone.columns[0], free_name(numbered, "places")
-    found = numbered.join(gone.withColumnRenamed("gone", places).hint("merge"), F.col(row) == F.col(of_row), "left")
+    gone = lines.join(common, KEY).groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("gone"))
+    gone = stored(gone.select("row", F.size("gone").alias("n_gone"), lines_that_stay("gone").alias("stay")), "dropped_lines")
+    of_row, n_gone, stay = (free_name(numbered, c) for c in ("of_row", "n_gone", "stay"))
+    found = numbered.join(gone.toDF(of_row, n_gone, stay).hint("merge"), F.col(row) == F.col(of_row), "left")
     every = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    stay = F.array_join(F.filter(every, lambda _, place: ~F.array_contains(places, place)), "\n")
-    text = F.when(F.col(places).isNull(), F.coalesce("text", F.lit(""))).otherwise(stay)
-    found = found.withColumns({n_lines: F.size(every).cast("long"), n_dropped: F.greatest(F.size(places), F.lit(0)).cast("long")})
-    return found.withColumn("text", text).drop(row, of_row, places)
+    marked = F.zip_with(every, stay, lambda line, stays: F.when(F.coalesce(stays, F.lit(True)), line))
+    kept = F.array_join(marked, "\n")  # which leaves out nulls
+    text = F.when(F.col(of_row).isNull(), F.coalesce("text", F.lit(""))).otherwise(kept)
+    found = found.withColumns({n_lines: F.size(every).cast("long"), n_dropped: F.coalesce(n_gone, F.lit(0)).cast("long")})
+    return found.withColumn("text", text).drop(row, of_row, n_gone, stay)
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

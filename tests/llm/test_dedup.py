@@ -164,3 +164,10 @@ def test_runs_are_merged_by_level(spark):
         runs.add(spark.createDataFrame([(1, 1), (2, batch)], "high long, low long"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [tuple(r) for r in runs.common().collect()] == [(1, 1)]
+
+
+def test_time_grows_with_the_lines_of_a_text(spark):
+    """A long text of common lines takes no longer a line than a short one does."""
+    rows = [(i, "\n".join(f"line {k}" for k in range(100_000)) + f"\nown {i}") for i in range(10)]
+    left = line_dedup.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in left) == [(i, f"own {i}", 100_001, 100_000) for i in range(10)]
