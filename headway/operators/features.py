@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.status import is_disrupted
 from headway.functions.time import minutes_between
+from headway.operators.quantiles import exact_quantiles
 from headway.plans.series import DEFAULT_CHUNK_ROWS, POS, PREV_TIME, past_window, with_positions
 from headway.sources.tables import PANEL_NAMES
 
@@ -65,7 +66,7 @@ def positioned(panel: DataFrame) -> DataFrame:
 def cadence_table(pos: DataFrame) -> DataFrame:
     """One row: the pooled median step in minutes over all lines, and periods per hour."""
     steps = pos.select(minutes_between(F.col(PREV_TIME), F.col(TIME)).alias("step")).filter(F.col("step").isNotNull())
-    med = steps.agg(F.median("step").alias("median_step_minutes"))
+    med = exact_quantiles(steps, "step", [0.5]).select(F.col("q")[0].alias("median_step_minutes"))
     m = F.col("median_step_minutes")
     return med.select(m, F.when(m.isNull() | (m == 0), F.lit(1.0)).otherwise(F.lit(60.0) / m).alias("periods_per_hour"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from headway.functions.numeric import nan_to_null
 from headway.functions.status import PANEL_STATUSES
 from headway.functions.time import minutes_between, parse_wallclock
+from headway.operators.quantiles import exact_quantiles
 from headway.plans.series import BUCKET, with_time_bucket
 from headway.sources.tables import PANEL_COLUMNS, PANEL_DOUBLES, PANEL_NAMES
 
@@ -222,14 +223,16 @@ def line_coverage(raw: DataFrame, line_info: DataFrame) -> DataFrame:
 def observation_summary(panel: DataFrame) -> DataFrame:
     """Weather ranges and means, share of rainy rows, and delay mean/median/max/std."""
     p = F.col("precipitation_mm")
-    return panel.agg(
+    summary = panel.agg(
         F.min("temp_c").alias("temp_min"), F.max("temp_c").alias("temp_max"), F.avg("temp_c").alias("temp_mean"),
         F.min(p).alias("precip_min"), F.max(p).alias("precip_max"), F.avg(p).alias("precip_mean"),
         F.min("humidity").alias("humidity_min"), F.max("humidity").alias("humidity_max"), F.avg("humidity").alias("humidity_mean"),
         (F.lit(100.0) * F.try_divide(F.count_if(p > 0).cast("double"), F.count(p))).alias("rain_pct"),
-        F.avg("delay_minutes").alias("delay_mean"), F.median("delay_minutes").alias("delay_median"),
-        F.max("delay_minutes").alias("delay_max"), F.stddev_samp("delay_minutes").alias("delay_std"),
+        F.avg("delay_minutes").alias("delay_mean"), F.max("delay_minutes").alias("delay_max"), F.stddev_samp("delay_minutes").alias("delay_std"),
     )
+    median = exact_quantiles(panel, "delay_minutes", [0.5]).select(F.col("q")[0].alias("delay_median"))
+    before = summary.columns[: summary.columns.index("delay_max")]
+    return summary.crossJoin(median).select(*before, "delay_median", "delay_max", "delay_std")  # one row each
 
 
 def collection_progress(panel: DataFrame, target: int = 14784, as_of=None) -> DataFrame:
