@@ -12,13 +12,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared directory and read it back.
 
     Cuts the lineage at a table that survives the loss of an executor.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
@@ -43,7 +43,7 @@ def with_row_id(df: DataFrame) -> tuple[DataFrame, str]:
 def stored_with_row_id(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Number the rows and store them with their numbers, which every later pass then finds the same."""
     numbered, row = with_row_id(df)
-    return stored(numbered, name), row
+    return stored(numbered, name, "zstd"), row  # whole texts or token ids: worth packing tightly
 
 
 def running_totals(df: DataFrame, order: list[str], name: str, **totals: Column) -> DataFrame:
