@@ -14,21 +14,42 @@ GAP = 0.001
 
 
 def best_pattern(value: np.ndarray, size: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of items that fits: dynamic program over capacities."""
-    worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        worth[room], choice[room] = worth[room - 1], -1
-        gain = np.where(size <= room, worth[np.maximum(room - size, 0)] + value, -1.0)
-        if gain[k := int(gain.argmax())] > worth[room] + 1e-12:
-            worth[room], choice[room] = gain[k], k
+    """The most valuable multiset of items that fits: dynamic program over capacities.
+
+    ``size`` rises.  Items worth no more than a smaller one are passed over.  Each other
+    item is added to all capacities at once, as often as it pays.
+    """
+    dearer = value > np.maximum.accumulate(np.append(0.0, value[:-1])) + 1e-12
+    items, worth = np.flatnonzero(dearer), [np.zeros(capacity + 1)]
+    for k in items:
+        rows = capacity // size[k] + 1
+        before = np.zeros(rows * size[k])
+        before[: capacity + 1] = worth[-1]
+        paid = value[k] * np.arange(rows)[:, None]  # row r: r more of this item than in row 0
+        worth.append((np.maximum.accumulate(before.reshape(rows, size[k]) - paid) + paid).ravel()[: capacity + 1])
     counts, room = np.zeros(len(size), np.int64), capacity
-    while room > 0:
-        if (k := choice[room]) < 0:
-            room -= 1
-        else:
-            counts[k] += 1
-            room -= size[k]
-    return float(worth[capacity]), counts
+    for at in range(len(items), 0, -1):
+        while worth[at][room] > worth[at - 1][room] + 1e-12:
+            counts[items[at - 1]] += 1
+            room -= size[items[at - 1]]
+    return float(worth[-1][capacity]), counts
+
+
+def largest_first(size: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first plan in fractions: fill up with the largest sizes not yet used up.  Each
+    pattern uses up one size, so there are as many as sizes, and they form a basis."""
+    left, patterns, used = demand.astype(float), np.zeros((len(size), len(size))), np.zeros(len(size))
+    open_sizes = list(range(len(size)))[::-1]
+    while open_sizes:
+        column, room = np.zeros(len(size)), capacity
+        for k in open_sizes:
+            column[k], room = divmod(room, size[k])
+        times = np.where(column > 0, left / np.maximum(column, 1), np.inf)
+        out = int(times.argmin())
+        patterns[:, out], used[out] = column, times[out]
+        left = np.maximum(left - times[out] * column, 0)
+        open_sizes.remove(out)
+    return patterns, used
 
 
 def relaxed_patterns(size: np.ndarray, demand: np.ndarray, capacity: int, most_steps: int = 5000) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +58,17 @@ def relaxed_patterns(size: np.ndarray, demand: np.ndarray, capacity: int, most_s
     Stops when no plan can need less by more than the share ``GAP``; if that should take
     more than ``most_steps`` exchanges, the plan so far is used, which is complete at any time.
     """
-    fill = capacity // size
-    patterns, inverse = np.diag(fill), np.diag(1.0 / fill)
-    used = demand / fill
+    patterns, used = largest_first(size, demand, capacity)
+    inverse = np.linalg.inv(patterns)
+    least = float(size @ demand) / capacity
     for _ in range(most_steps):
-        worth, column = best_pattern(inverse.sum(axis=0), size, capacity)
-        if worth <= 1 + GAP:
+        if used.sum() <= (1 + GAP) * least:
+            break
+        price = inverse.sum(axis=0)
+        worth, column = best_pattern(price, size, capacity)
+        if worth <= 1 + 1e-9:
             break
+        least = max(least, float(price @ demand) / worth)  # no plan needs less: prices over the dearest pattern
         change = inverse @ column
         steps = np.where(change > 1e-9, used / np.maximum(change, 1e-9), np.inf)
         out = int(steps.argmin())
@@ -53,7 +78,7 @@ def relaxed_patterns(size: np.ndarray, demand: np.ndarray, capacity: int, most_s
         pivot = inverse[out] / change[out]
         inverse = inverse - np.outer(change, pivot)
         inverse[out] = pivot
-    return patterns, used
+    return patterns.astype(np.int64), used
 
 
 def plan_patterns(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:

@@ -1,8 +1,9 @@
 """Pack documents into training sequences of fixed length with little padding.
 
 A document longer than a sequence gives whole sequences and a rest.  Rests and
-shorter documents stay in one piece.  Their lengths, rounded up to a few tokens,
-are a histogram of bounded size, from which ``cutting_stock`` makes a plan.  Every
+shorter documents stay in one piece.  Their lengths, exact up to 127 tokens and rounded
+up by less than a 64th beyond, are a histogram of bounded size, from which
+``cutting_stock`` makes a plan.  Every
 piece then finds its sequence from its rank among the pieces of its length.
 """
 
@@ -14,25 +15,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.cutting_stock import plan_patterns
 from headway.llm.tables import read_table, running_totals, stored, stored_with_row_id
-from headway.llm.tokens import WordIds
+from headway.llm.tokens import TokenizerIds, WordIds, encoder_for
 
 SEQUENCE = 2048
-ROUNDING = 16
-"""Tokens to whose multiples lengths are rounded up for the plan."""
 END_ID = 1
 
-_ENCODERS: dict[str, WordIds] = {}
+_ENCODERS: dict[str, WordIds | TokenizerIds] = {}
 
 
-def encoder(path: str) -> WordIds:
+def encoder(path: str) -> WordIds | TokenizerIds:
     """The encoder of this Python worker, which keeps what it has learned between tasks."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = WordIds(path)
+        _ENCODERS[path] = encoder_for(path)
     return _ENCODERS[path]
 
 
@@ -62,19 +61,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounding: int = ROUNDING) -> DataFrame:
+def planned_size(length: Column, sequence: int) -> Column:
+    """``length`` with its seven leading binary digits kept and the rest rounded up."""
+    step = F.pow(F.lit(2), F.greatest(F.length(F.bin(length)) - 7, F.lit(0)))
+    return F.least(F.ceil(length / step) * step, F.lit(sequence)).cast("int")
+
+
+def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces of at most ``sequence`` tokens.
 
     Sequences are numbered from 0 without gaps; pieces lie in them side by side.
     """
-    capacity = sequence // rounding
-    pieces = pieces.withColumn("size", F.ceil(F.col("length") / rounding).cast("int"))
-    demand = np.zeros(capacity, np.int64)
+    pieces = pieces.withColumn("size", planned_size(F.col("length"), sequence))
+    demand = np.zeros(sequence, np.int64)
     for size, count in pieces.groupBy("size").count().collect():  # one row for each size
         demand[size - 1] = count
     first_rank = np.cumsum(demand) - demand
     begins, per_sequence, first_sequence, sequences, given = [], [], [], 0, first_rank.copy()
-    for row, times in plan_patterns(demand, capacity):
+    for row, times in plan_patterns(demand, sequence):
         for k in np.flatnonzero(row):
             begins.append(given[k])
             per_sequence.append(row[k])

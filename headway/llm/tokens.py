@@ -1,5 +1,8 @@
 """Token ids of whole texts: each distinct word is tokenized once per worker.
 
+That holds for vocabularies of lower-case words (``WordIds``); for files with other
+rules the tokenizer reads every text itself (``TokenizerIds``).
+
 Texts are cut into runs of letters, single digits and runs of signs, which the
 vocabulary's rules never merge with each other.  The runs of a batch are found
 and hashed with numpy; a table from hash to ids answers for the runs met
@@ -8,6 +11,7 @@ before, so the tokenizer sees new ones only.
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +22,21 @@ MAX_RUNS = 600_000
 BATCH_CHARS = 1_000_000
 """Texts are tokenized together up to this size; a longer text is a batch of its own."""
 
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+    "post_processor": None,
+    "truncation": None,
+    "padding": None,
+}
+"""The rules of a tokenizer file under which ``WordIds`` gives the tokenizer's own ids."""
+
 _SLOTS = 1 << 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -51,7 +70,7 @@ def _latin(text: str) -> bytes:
 
 
 class WordIds:
-    """Encoder for a ``tokenizers`` file whose tokens never span white space."""
+    """Encoder for a tokenizer that follows ``WORD_RULES``."""
 
     _kind, _lower = _classes()
 
@@ -135,3 +154,25 @@ class WordIds:
             size += len(text)
         if batch:
             yield from self._batch(batch)
+
+
+class TokenizerIds:
+    """Encoder for any ``tokenizers`` file."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids (uint32) of each text in turn.  Null counts as empty."""
+        for text in texts:
+            yield np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
+
+
+def encoder_for(path: str) -> WordIds | TokenizerIds:
+    """The fastest encoder that gives the ids of the tokenizer in ``path``."""
+    with open(path, encoding="utf-8") as f:
+        rules = json.load(f)
+    by_words = all(rules.get(k) == v for k, v in WORD_RULES.items()) and all("<" in t["content"] for t in rules["added_tokens"])
+    return (WordIds if by_words else TokenizerIds)(path)

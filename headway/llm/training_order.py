@@ -58,6 +58,13 @@ def permuted(places: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def as_16_bits(ids: np.ndarray) -> np.ndarray:
+    """``ids`` as little-endian 16-bit numbers; raises an error if one does not fit."""
+    if ids.max(initial=0) >= 1 << 16:
+        raise ValueError(f"token id {ids.max()} does not fit the 16 bits of a shard's numbers")
+    return ids.astype("<u2")
+
+
 def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(part, begin, tokens, data): stretches of whole documents, each with its end id, as
     compressed 16-bit numbers, and where they begin among the tokens of their part."""
@@ -67,7 +74,7 @@ def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             rows, held, size, left = [], [], 0, batch.num_rows
             for ids in encoder(tokenizer).encode(t.as_py() for t in batch.column(0)):
-                held.append(np.append(ids, END_ID).astype("<u2"))
+                held.append(as_16_bits(np.append(ids, END_ID)))
                 size, left = size + len(held[-1]), left - 1
                 if size >= STRETCH or not left:
                     rows.append((part, begin, size, codec.compress(np.concatenate(held).tobytes(), asbytes=True)))
@@ -82,7 +89,7 @@ def write_in_training_order(docs: DataFrame, tokenizer: str, path: str, key: int
     """Write the shards to ``path`` and return one row per sequence: place, shard, byte, source_sequence, crc32.
 
     A null text counts as empty and gives its end id alone.  The last sequence of the
-    stream is filled up with zeros.  The vocabulary must fit 16 bits.  A task that is
+    stream is filled up with zeros.  An id beyond 16 bits ends the job with an error.  A task that is
     run again writes the same bytes, and a shard takes its name only when it is complete.
     """
     stream = stored(token_stream(docs, tokenizer), "token_stream")

@@ -31,6 +31,23 @@ def test_word_ids_equal_the_tokenizer(odd_rows):
         assert [[*ids, packing.END_ID] for ids in map(np.ndarray.tolist, encoder.encode(texts))] == [plain_ids(t) for t in texts]
 
 
+def test_other_tokenizers_give_their_own_ids(odd_rows):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.path.dirname(PATH), "byte_bpe_50k.json")
+    texts = ["Hello world, Hello", "", None, " \n\tTwo  spaces", "Ünï 語 <|endoftext|>", *(r[1] for r in odd_rows[:10])]
+    plain = Tokenizer.from_file(path)
+    want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokens.encoder_for(path).encode(texts)] == want and want[0] == [15496, 995, 11, 18435]
+    assert isinstance(tokens.encoder_for(PATH), tokens.WordIds)
+
+
+def test_ids_beyond_16_bits_are_refused():
+    assert training_order.as_16_bits(np.array([0, 65535], np.uint32)).tolist() == [0, 65535]
+    with pytest.raises(ValueError, match="65536"):
+        training_order.as_16_bits(np.array([1, 65536], np.uint32))
+
+
 def check_pieces(pieces: list, documents: dict) -> None:
     """Every id lies in one piece, and pieces lie side by side in sequences numbered from 0."""
     of_doc, of_sequence = defaultdict(list), defaultdict(list)
@@ -69,6 +86,16 @@ def test_packing_repeated_rows_null_ids_and_nothing(awkward_docs, no_docs):
     assert packing.pack_documents(no_docs, PATH).count() == 0
 
 
+@pytest.mark.parametrize("least, most", [(1, 1), (17, 17), (1, 59), (60, 130), (200, 900), (1, 2048)])
+def test_little_padding_whatever_the_lengths(spark, least, most):
+    lengths = np.random.default_rng(least).integers(least, most + 1, 40_000).tolist()
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, start long, length long")
+    rows = packing.pack(pieces).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert max(r[1] for r in rows) <= packing.SEQUENCE and sum(r[1] for r in rows) == sum(lengths)
+    fits = max(sum(lengths) / packing.SEQUENCE, sum(n > packing.SEQUENCE // 2 for n in lengths), len(lengths) / (packing.SEQUENCE // least))
+    assert len(rows) <= 1.02 * fits + 1
+
+
 def test_plan_holds_every_item_once():
     rng = np.random.default_rng(0)
     for capacity, items in ((8, 50), (32, 3), (64, 5000)):
