@@ -3,8 +3,8 @@
 Every source is used whole as often as its target allows.  The rest of the
 target is filled in the order of exponential keys, which favour documents of
 higher quality weight.  The last document is taken whole or not at all, whichever
-comes nearer the target; only where both miss it by too much does the document give
-just the words that are still missing.  Sums over keys are taken over narrow key ranges first, so
+comes nearer the target.  The plan of words per document (``document_mix``) may also give
+a document just the words still missing, where both miss the target by too much.  Sums over keys are taken over narrow key ranges first, so
 that only the one range of each source that holds its cut is sorted.
 """
 
@@ -62,10 +62,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return limits.select("source", "source_size", F.least(F.col("limit").cast("double"), F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0))).alias("target"))
 
 
-def source_cuts(measured: DataFrame) -> DataFrame:
+def source_cuts(measured: DataFrame, near: float = NEAR) -> DataFrame:
     """(source, size, key) -> one row per source: size, target, whole epochs, and the
     key up to which documents are used once more; rows at that very key share
-    ``cut_words`` by size, which is all of their words or none where that comes near the target."""
+    ``cut_words`` by size, which is all of their words or none where that misses the target by at most its share ``near``."""
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     most_rows = sizes.agg(F.max("n")).first()[0] or 0
     ranges_per_octave = max(64, -(-most_rows // RANGE_ROWS))
@@ -90,7 +90,7 @@ def source_cuts(measured: DataFrame) -> DataFrame:
     cuts = sources.join(at_key, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "left")
     missing, over = F.col("cut_words"), F.col("cut_size") - F.col("cut_words")
     uncut = F.when(over <= missing, F.col("cut_size")).otherwise(0)
-    cuts = cuts.withColumn("cut_words", F.when(F.least(missing, over) <= NEAR * F.col("target"), uncut).otherwise(missing))
+    cuts = cuts.withColumn("cut_words", F.when(F.least(missing, over) <= near * F.col("target"), uncut).otherwise(missing))
     return stored(cuts, "source_cuts")
 
 
@@ -109,27 +109,15 @@ def document_mix(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFram
     return mixed.select("doc_id", "size", "source_size", "target", words_taken(F.col("size"), F.col("key")).alias("taken"))
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """``text`` up to the end of its word number ``words``."""
-    start = F.length(F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0))
-    body = F.substring(text, start + 1, F.length(text))
-    rest = F.element_at(F.split(body, r"[\x20\x09-\x0D]+", words.cast("int") + 1), -1)
-    return F.regexp_replace(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), r"[\x20\x09-\x0D]+$", "")
-
-
 def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """The mix itself: documents repeated as often as it takes them whole, and the last
-    one of a source, if it is cut, up to the words it still gives.  Columns stay as they
-    are, with ``n_chars`` counted anew where there is one; documents without words
-    are in no mix.
+    """The mix itself: documents repeated as often as it takes them, always whole, with
+    their columns as they are.  The last document of a source is in or out, whichever comes
+    nearer the target.  Documents without words are in no mix.
     """
     size, key = word_count(F.col("text")), sample_key(F.col("doc_id"), F.col("text"), seed)
-    cuts = source_cuts(stored(docs.select("source", size.alias("size"), key.alias("key")), "measured"))
+    cuts = source_cuts(stored(docs.select("source", size.alias("size"), key.alias("key")), "measured"), near=float("inf"))
     mixed = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), key.alias("key"))
     mixed = mixed.join(cuts, F.col("doc.source").eqNullSafe(F.col("source")))
     mixed = mixed.withColumn("taken", words_taken(F.col("size"), F.col("key"))).filter("taken > 0")
-    parts = F.expr("transform(sequence(0L, (taken - 1) DIV size), i -> least(size, taken - i * size))")
-    mixed = mixed.select("doc", "size", F.explode(parts).alias("words"))
-    text = F.when(F.col("words") == F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("words")))
-    made = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return mixed.select(*(made.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))
+    mixed = mixed.select("doc", F.explode(F.expr("sequence(1L, taken DIV size)")))
+    return mixed.select(*(F.col("doc").getField(c).alias(c) for c in docs.columns))
