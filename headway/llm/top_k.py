@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.llm.tables import read_table, stored
+from headway.llm.tables import read_table, stored_with_row_id
 
 BLOCK_ROWS = 4096
 DIMENSIONS_AT_ONCE = 16
@@ -27,14 +29,16 @@ TOP = 5
 
 
 def quantised(vectors: DataFrame) -> DataFrame:
-    """(vec_id, v): each component rounded down to a multiple of 1/256, which a double holds exactly.
+    """(row_id, vec_id, v), stored: each component rounded down to a multiple of 1/256, which
+    a double holds exactly, and a number that tells rows apart.
 
     Vectors that are null, or hold a null, NaN or infinite component, take no part.
     """
     whole = lambda x: F.abs(x) >= float(1 << 44)  # doubles of this size are multiples of 1/256 already
     value = F.transform("embedding", lambda x: F.when(whole(x), x.cast("double")).otherwise(F.floor(256 * x.cast("double")) / 256))
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(F.col("embedding").isNotNull() & F.coalesce(usable, F.lit(False))).select("vec_id", value.alias("v"))
+    vectors = vectors.filter(F.col("embedding").isNotNull() & F.coalesce(usable, F.lit(False)))
+    return stored_with_row_id(vectors.select(F.col("vec_id").cast("long"), value.alias("v")), "quantised")[0]
 
 
 def _rest_norms(vectors: np.ndarray, cuts: range) -> list[np.ndarray]:
@@ -98,35 +102,49 @@ def best_of_all(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, blo
     yield from best_of_any_size(query_ids[~small_query], queries[~small_query], ids, block, top)
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors of at least one row, all of as many dimensions."""
+    return pc.list_flatten(rows["v"]).to_numpy().reshape(len(rows), rows["dimensions"][0].as_py())
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, top: int = TOP, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its ``top`` best among all other
     vectors of as many dimensions; equal scores by smaller vec_id.  Scores are inner
     products in units of 1/256 of each side; those that do not fit 64 bits do not count.
 
-    Both sides are (vec_id, v) tables, dealt into blocks; every block of queries meets
-    every block of vectors in a task of its own.
+    Both sides are rows of one ``quantised`` table, dealt into blocks; every block of
+    queries meets every block of vectors in a task of its own.  A query leaves out its own
+    row only: rows that share its vec_id are candidates, and each has a ranking of its own
+    if it is a query.  A null vec_id comes after all others.
     """
     n_queries, n_vectors = (max(1, -(-df.count() // block_rows)) for df in (queries, vectors))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        df = df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("dimensions", F.size("v"))
+        df = df.withColumn(own, F.pmod(F.xxhash64("row_id"), F.lit(blocks))).withColumn("dimensions", F.size("v"))
         return df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
 
-    def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(q) and len(v):
-            found = list(best_of_all(q["vec_id"].to_numpy(), np.stack(q["v"]), v["vec_id"].to_numpy(), np.stack(v["v"]), top))
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
+    def search(q: pa.Table, v: pa.Table) -> pa.Table:
+        if not len(q) or not len(v):  # such a side may lack its columns
+            return pa.table({c: pa.array([], pa.int64()) for c in found_columns})
+        v = v.sort_by([("vec_id", "ascending"), ("row_id", "ascending")])  # equal scores then go by place; nulls are last
+        own = pd.Index(v["row_id"].to_numpy()).get_indexer(q["row_id"].to_numpy())
+        names = np.where(own < 0, len(v) + np.arange(len(q)), own)  # a query is named by its own place, if it has one here
+        query_at = dict(zip(names.tolist(), range(len(q))))
+        found = [(query_at[int(n)], int(at), score) for n, at, score in best_of_all(names, _matrix(q), np.arange(len(v)), _matrix(v), top)]
+        of, at, score = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ([], [], [])))
+        columns = [q["row_id"].take(of), q["vec_id"].take(of), v["row_id"].take(at), v["vec_id"].take(at), score]
+        return pa.table(columns, found_columns)
+
+    found_columns = ["query_row", "query_id", "row_id", "vec_id", "score"]
     cell = ["dimensions", "of_queries", "of_vectors"]
     left = dealt(queries, "of_queries", n_queries, "of_vectors", n_vectors).groupBy(*cell)
     right = dealt(vectors, "of_vectors", n_vectors, "of_queries", n_queries).groupBy(*cell)
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
+    found = left.cogroup(right).applyInArrow(search, ", ".join(f"{c} long" for c in found_columns))
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last(), "row_id")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
-    vectors = stored(quantised(read_table(spark, data_dir, "embeddings")), "quantised")
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
     return top_k(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors)

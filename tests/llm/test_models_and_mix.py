@@ -114,13 +114,16 @@ def test_mix_meets_its_targets(spark, odd_rows, odd_dir):
     assert sorted(map(tuple, mixing.document_mix(spark, odd_dir).collect())) == sorted(map(tuple, rows))
 
 
-def test_mixed_documents_hold_the_words_taken(spark, odd_docs, odd_dir, awkward_docs, no_docs):
-    taken = {r.doc_id: r.taken for r in mixing.document_mix(spark, odd_dir).collect() if r.taken}
-    got, texts = defaultdict(int), {r.doc_id: r.text for r in odd_docs.collect()}
+def test_mixed_documents_are_whole(spark, odd_docs, odd_dir, awkward_docs, no_docs):
+    """The mix follows the plan of words but for the last document of a source, which is in or out."""
+    plan = {r.doc_id: r for r in mixing.document_mix(spark, odd_dir).collect()}
+    got, rows = defaultdict(int), {r.doc_id: r for r in odd_docs.collect()}
     for r in mixing.mix_documents(odd_docs).collect():
-        got[r.doc_id] += len((r.text or "").split())
-        assert texts[r.doc_id].startswith(r.text)
-    assert got == taken
+        assert r == rows[r.doc_id]
+        got[r.doc_id] += plan[r.doc_id].size
+    off = {i: got[i] - p.taken for i, p in plan.items() if got[i] != p.taken}
+    assert len({rows[i].source for i in off}) == len(off)
+    assert all(2 * abs(d) <= plan[i].size + 1 for i, d in off.items())
     mixed = mixing.mix_documents(awkward_docs)
     assert mixed.columns == awkward_docs.columns and mixed.count() > 0
     assert mixing.mix_documents(no_docs).count() == 0
@@ -168,6 +171,27 @@ def test_top_k_equals_all_products(spark):
         assert {tuple(r) for r in got} == plain_top(usable, queries, 5)
 
 
+def test_top_k_with_null_and_repeated_ids(spark):
+    """A query leaves out its own row alone, and every row of a repeated id is a query."""
+    rng = np.random.default_rng(8)
+    big = (1 << 62) + 1  # would lose its last digit as a double
+    rows = [(i, list(map(float, rng.integers(-3, 4, 6)))) for i in [*range(40), 0, 0, 5, 10, 10]]
+    rows += [(10, rows[10][1])] * 2  # whole rows repeated
+    rows += [(i, [3 * x for x in rows[10][1]]) for i in (None, None, big)]
+    want = []
+    for q, (query_id, query) in enumerate(rows):
+        if query_id is not None and query_id % 10 == 0:
+            scores = sorted((-int(65536 * sum(a * b for a, b in zip(query, v))), i is None, i or 0) for k, (i, v) in enumerate(rows) if k != q)
+            want += [(query_id, rank, None if none else i, -s) for rank, (s, none, i) in enumerate(scores[:9], 1)]
+    vectors = top_k.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    for block in (4096, 7):
+        got = [tuple(r) for r in top_k.top_k(vectors.filter("vec_id % 10 = 0"), vectors, 9, block).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert {None, big} <= {w[2] for w in want}
+    nothing = vectors.filter("false")
+    assert top_k.top_k(nothing, nothing).count() == top_k.top_k(vectors, nothing).count() == 0
+
+
 def test_top_k_keeps_vectors_with_large_components(spark):
     """Only scores that do not fit 64 bits are left out."""
     rng = np.random.default_rng(6)
