@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.tables import read_table, stored
+from headway.llm.tables import read_table, stored, stored_with_row_id
 from headway.session import new_output_dir
 
 
@@ -52,21 +52,26 @@ class DigestIndex:
 
 
 def mark_duplicates(digests: DataFrame, index: DigestIndex) -> DataFrame:
-    """For each (doc_id, digest) row already in the index: keep_id, group_size and kept."""
-    sizes = stored(digests.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.entries(), "digest"), "digest_groups")
-    return digests.join(sizes, "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
-    )
+    """For each (row_id, doc_id, digest) row already in the index: keep_id, group_size and kept.
+
+    Where the row that stays was delivered several times, one of its copies is kept.
+    """
+    last = F.max(F.struct("doc_id", "row_id")).alias("last")
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"), last).join(index.entries(), "digest")
+    keep_row = F.when(F.col("last.doc_id").eqNullSafe(F.col("keep_id")), F.col("last.row_id"))
+    sizes = stored(sizes.select("digest", "keep_id", "group_size", keep_row.alias("keep_row")), "digest_groups")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.coalesce(F.col("row_id") == F.col("keep_row"), F.lit(True))
+    return digests.join(sizes, "digest").select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents into a fresh index, newest ids first, and say which stay.
 
     The first text of its kind to arrive is the one that stays, so the half with the
-    larger ids is delivered before the other.
+    larger ids is delivered before the other.  Rows without an id come last.
     """
     docs = read_table(spark, data_dir, "documents")
-    digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
+    digests, _ = stored_with_row_id(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     ends = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
     middle = sum(x or 0 for x in ends) // 2
     newer = F.coalesce(F.col("doc_id") > middle, F.lit(False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -26,6 +27,19 @@ def test_exact_duplicates_keep_the_largest_id(spark, odd_rows, odd_dir):
     assert {tuple(r) for r in exact_dedup.document_duplicates(spark, odd_dir).collect()} == want
 
 
+def test_exact_duplicates_with_repeated_rows_and_null_ids(spark, awkward_docs, no_docs):
+    folder = lambda docs: docs.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+    groups = defaultdict(list)
+    for r in awkward_docs.collect():
+        groups[r.text or ""].append(-1 if r.doc_id is None else r.doc_id)
+    rows = exact_dedup.document_duplicates(spark, folder(awkward_docs)).collect()
+    assert len(rows) == awkward_docs.count()
+    assert Counter(r.text_sha256 for r in rows if r.kept) == {sha(t): 1 for t in groups}
+    assert all(r.doc_id == r.keep_id for r in rows if r.kept)
+    assert {(r.text_sha256, r.keep_id, r.group_size) for r in rows} == {(sha(t), None if max(g) < 0 else max(g), len(g)) for t, g in groups.items()}
+    assert exact_dedup.document_duplicates(spark, os.path.dirname(no_docs.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0])).count() == 0
+
+
 def test_index_persists_between_deliveries(spark):
     path = new_output_dir(spark, "index")
     rows = lambda *r: spark.createDataFrame(r, "doc_id long, text string").select("doc_id", exact_dedup.text_digest("text").alias("digest"))
