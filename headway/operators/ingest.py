@@ -42,6 +42,20 @@ def snapshot_of(ts: Column) -> Column:
     return floor_to_minutes(ts, SNAPSHOT_MINUTES)
 
 
+def worst_status(payload: Column) -> Column:
+    """The worst raw status in one line's payload (see ``worst_line_status``)."""
+    first = F.get(F.from_json(payload, STATUS_SCHEMA), 0)
+    statuses = first.getField("lineStatuses")
+    ranked = F.transform(
+        statuses,
+        lambda x, i: F.struct(
+            F.coalesce(x.getField("statusSeverity"), F.lit(MISSING_SEVERITY)).alias("sev"), i.alias("pos"), x.getField("statusSeverityDescription").alias("d")
+        ),
+    )
+    worst = F.array_min(ranked)
+    return F.when(statuses.isNull(), F.lit(None).cast("string")).when(F.size(statuses) == 0, F.lit(GOOD)).otherwise(F.coalesce(worst.getField("d"), F.lit(GOOD)))
+
+
 def worst_line_status(status_feed: DataFrame, status_lookup: DataFrame) -> DataFrame:
     """Per distinct poll: the worst raw status of the line and its normalised status.
 
@@ -51,16 +65,7 @@ def worst_line_status(status_feed: DataFrame, status_lookup: DataFrame) -> DataF
     Raw text absent from the lookup normalises to Good Service.
     """
     polls = status_feed.dropDuplicates(["poll_id"])
-    first = F.get(F.from_json(F.col("payload"), STATUS_SCHEMA), 0)
-    statuses = first.getField("lineStatuses")
-    ranked = F.transform(
-        statuses,
-        lambda x, i: F.struct(
-            F.coalesce(x.getField("statusSeverity"), F.lit(MISSING_SEVERITY)).alias("sev"), i.alias("pos"), x.getField("statusSeverityDescription").alias("d")
-        ),
-    )
-    worst = F.array_min(ranked)
-    raw = F.when(statuses.isNull(), F.lit(None).cast("string")).when(F.size(statuses) == 0, F.lit(GOOD)).otherwise(F.coalesce(worst.getField("d"), F.lit(GOOD)))
+    raw = worst_status(F.col("payload"))
     out = polls.select("poll_id", "feed_id", "polled_at", snapshot_of(F.col("polled_at")).alias("snapshot_time"), raw.alias("raw_status"))
     return normalise_status(out, status_lookup)
 

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import ingest
+from headway.operators import feed_health as health
+from headway.operators import ingest, network
 from headway.plans.panel_jobs import _clean
 from headway.session import new_output_dir
 from headway.sources import panel_store
@@ -67,3 +68,15 @@ def repair_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     repaired = spark.read.parquet(os.path.join(out, "panel"))
     repaired.groupBy("source").count().write.parquet(os.path.join(out, "sources"))
     return repaired
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day: readings, copies, usable values, missing quarter-hours and the longest delay."""
+    t = Tables(spark, data_dir)
+    return health.feed_health(t.status_feed, t.crowding_feed, t.weather_feed, t.line_info)
+
+
+def interchange_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model feature: crowding at a line's interchanges just before each row of the validated panel."""
+    t = Tables(spark, data_dir)
+    return network.interchange_crowding(_clean(spark, data_dir), t.crowding_feed, t.line_stations)

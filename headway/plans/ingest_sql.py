@@ -130,6 +130,40 @@ SELECT f.*, 'feed' FROM f
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.line = f.line AND time_bucket(INTERVAL 15 minutes, c.timestamp) = f.timestamp)
 """
 
+FEED_HEALTH_SQL = f"""
+WITH r AS (
+    SELECT 'status' AS source, feed_id, poll_id AS id, polled_at, landed_at FROM status_feed
+    UNION ALL SELECT 'crowding', feed_id, reading_id, polled_at, landed_at FROM crowding_feed
+    UNION ALL SELECT 'weather', NULL, weather_id, polled_at, landed_at FROM weather_feed
+),
+u AS (
+    SELECT 'status' AS source, poll_id AS id, snapshot_time FROM ({WORST_LINE_STATUS_SQL}) WHERE raw_status IS NOT NULL
+    UNION ALL SELECT 'crowding', reading_id, snapshot_time FROM ({STATION_CROWDING_SQL}) WHERE crowding IS NOT NULL
+    UNION ALL SELECT 'weather', weather_id, snapshot_time FROM ({WEATHER_READINGS_SQL})
+),
+f AS (
+    SELECT s.source, feed_id FROM line_info, (VALUES ('status'), ('crowding')) s(source) UNION SELECT source, feed_id FROM r UNION SELECT 'weather', NULL
+),
+d AS (SELECT CAST(unnest(range(min(CAST(polled_at AS DATE)), max(CAST(polled_at AS DATE)) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date FROM r)
+SELECT f.source, f.feed_id, d.date, count(DISTINCT r.id) AS n_readings, count(r.id) - count(DISTINCT r.id) AS n_copies, count(DISTINCT u.id) AS n_usable,
+    96 - count(DISTINCT u.snapshot_time) AS missing_snapshots, max(epoch_us(r.landed_at) - epoch_us(r.polled_at)) / 60e6 AS max_lag_minutes
+FROM f CROSS JOIN d
+LEFT JOIN r ON r.source = f.source AND r.feed_id IS NOT DISTINCT FROM f.feed_id AND CAST(r.polled_at AS DATE) = d.date
+LEFT JOIN u ON u.source = r.source AND u.id = r.id
+GROUP BY f.source, f.feed_id, d.date
+"""
+
+INTERCHANGE_CROWDING_SQL = f"""
+WITH c AS ({CLEAN_OBSERVATIONS_SQL}),
+s AS (SELECT DISTINCT line, unnest(stations) AS station_id FROM line_stations),
+i AS (SELECT a.line, a.station_id FROM s a WHERE EXISTS (SELECT 1 FROM s b WHERE b.station_id = a.station_id AND b.line <> a.line)),
+v AS (SELECT station_id, snapshot_time, avg(crowding) AS crowding FROM ({STATION_CROWDING_SQL}) WHERE crowding IS NOT NULL GROUP BY station_id, snapshot_time)
+SELECT c.timestamp, c.line, count(v.crowding) AS n_interchanges, avg(v.crowding) AS mean_crowding, max(v.crowding) AS max_crowding
+FROM c LEFT JOIN i ON i.line = c.line
+LEFT JOIN v ON v.station_id = i.station_id AND v.snapshot_time = time_bucket(INTERVAL 15 minutes, c.timestamp) - INTERVAL 15 minutes
+GROUP BY c.timestamp, c.line
+"""
+
 INGEST_SQL = {
     "worst_line_status": WORST_LINE_STATUS_SQL,
     "station_crowding": STATION_CROWDING_SQL,
@@ -138,4 +172,6 @@ INGEST_SQL = {
     "delay_estimate_from_status": DELAY_ESTIMATE_FROM_STATUS_SQL,
     "collect_snapshots": COLLECT_SNAPSHOTS_SQL,
     "repair_panel": REPAIR_PANEL_SQL,
+    "feed_health": FEED_HEALTH_SQL,
+    "interchange_crowding": INTERCHANGE_CROWDING_SQL,
 }

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import evaluation as ev
+from headway.operators import network, probabilities
 from headway.operators import reports as rp
 from headway.session import new_output_dir
 from headway.sources import run_store
@@ -109,3 +110,18 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sensitivity_sweep(score_scenarios(spark, data_dir))
+
+
+def residual_dependence(spark: SparkSession, data_dir: str, pred: str = "pred_best") -> DataFrame:
+    """Per timestamp of the latest run: are lines that share stations wrong together?"""
+    return network.residual_dependence(_latest(spark, data_dir), Tables(spark, data_dir).line_stations, pred)
+
+
+def status_probabilities(spark: SparkSession, data_dir: str, pred: str = "pred_best", out_dir: str | None = None) -> DataFrame:
+    """Probability of each status for every forecast of the latest run; stores them with
+    a report of how often each status followed, by tenth of probability."""
+    out = out_dir or new_output_dir(spark, "status_probabilities")
+    probabilities.status_probabilities(Tables(spark, data_dir).run_predictions, pred).write.parquet(os.path.join(out, "probabilities"))
+    stored = spark.read.parquet(os.path.join(out, "probabilities"))
+    probabilities.probability_calibration(stored, _latest(spark, data_dir)).write.parquet(os.path.join(out, "calibration"))
+    return stored

@@ -202,6 +202,29 @@ SELECT scenario_id, 'temperature', -5 + i * 0.5, greatest(baseline + 0.05 * abs(
 FROM s, range(0, 81) t(i) WHERE baseline IS NOT NULL
 """
 
+RESIDUAL_DEPENDENCE_SQL = f"""
+WITH r AS (SELECT p.timestamp, p.line, round(p.actual - p.pred_best, 6) AS e FROM {LATEST} p JOIN line_stations USING (line)),
+m AS (SELECT timestamp, count(*) AS n, avg(e) AS mean, min(e) = max(e) AS equal FROM r GROUP BY timestamp),
+z AS (SELECT r.timestamp, r.line, r.e - m.mean AS z FROM r JOIN m USING (timestamp)),
+s AS (SELECT DISTINCT line, unnest(stations) AS station FROM line_stations),
+w AS (SELECT a.line AS i, b.line AS j, count(*) AS w FROM s a JOIN s b ON a.station = b.station AND a.line <> b.line GROUP BY a.line, b.line),
+p AS (SELECT a.timestamp, sum(w) AS w, sum(w * a.z * b.z) AS wzz FROM w JOIN z a ON a.line = w.i JOIN z b ON b.line = w.j AND b.timestamp = a.timestamp GROUP BY a.timestamp),
+q AS (SELECT timestamp, sum(z * z) AS zz FROM z GROUP BY timestamp)
+SELECT m.timestamp, n AS n_lines, CASE WHEN NOT equal THEN n / w * wzz / zz END AS moran_i, CASE WHEN n > 1 THEN -1.0 / (n - 1) END AS expected
+FROM m JOIN q USING (timestamp) LEFT JOIN p USING (timestamp)
+"""
+
+STATUS_PROBABILITIES_SQL = f"""
+WITH e AS (SELECT line, actual - pred_best AS e FROM run_predictions WHERE run_id < (SELECT max(run_id) FROM run_predictions)),
+enough AS (SELECT line FROM e GROUP BY line HAVING count(*) >= 10),
+d AS (
+    SELECT r.timestamp, r.line, round(r.pred_best + e.e, 6) AS d
+    FROM {LATEST} r JOIN e ON e.line = r.line OR r.line NOT IN (SELECT line FROM enough)
+)
+SELECT timestamp, line, avg(CAST(d < 3 AS INTEGER)) AS p_good, avg(CAST(d >= 3 AND d < 10 AS INTEGER)) AS p_minor, avg(CAST(d >= 10 AS INTEGER)) AS p_severe
+FROM d GROUP BY timestamp, line
+"""
+
 RUN_SQL = {
     "regression_metrics": REGRESSION_METRICS_SQL,
     "model_comparison": MODEL_COMPARISON_SQL,
@@ -224,4 +247,6 @@ RUN_SQL = {
     "line_leaderboard": LINE_LEADERBOARD_SQL,
     "score_scenarios": SCORE_SCENARIOS_SQL,
     "sensitivity_sweep": SENSITIVITY_SWEEP_SQL,
+    "residual_dependence": RESIDUAL_DEPENDENCE_SQL,
+    "status_probabilities": STATUS_PROBABILITIES_SQL,
 }

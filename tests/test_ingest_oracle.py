@@ -14,6 +14,7 @@ KEYS = {
     "worst_line_status": ["poll_id"], "station_crowding": ["reading_id"], "weather_readings": ["weather_id"], "line_crowding": ["line", "snapshot_time"],
     "delay_estimate_from_status": ["poll_id"], "collect_snapshots": ["timestamp", "line"],
     "repair_panel": ["timestamp", "line"],
+    "feed_health": ["source", "feed_id", "date"], "interchange_crowding": ["timestamp", "line"],
 }
 
 

@@ -17,6 +17,7 @@ KEYS = {
     "network_snapshot": ["line"], "snapshot_status_counts": ["status"], "station_delays": ["station_id"], "line_summary": ["line"],
     "line_hour_heatmap": ["line"], "hourly_profile": ["line", "hour"], "recent_error_band": ["timestamp", "line"],
     "line_leaderboard": ["line"], "score_scenarios": ["scenario_id"], "sensitivity_sweep": ["scenario_id", "factor", "x"],
+    "residual_dependence": ["timestamp"], "status_probabilities": ["timestamp", "line"],
 }
 
 
