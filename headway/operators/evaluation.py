@@ -166,6 +166,7 @@ def prefix_sums(df: DataFrame, index: str, columns: list[str], bucket_rows: int
 
 CALIBRATION_LEVELS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 CALIBRATION_TOLERANCE = 0.05
+NORMAL_95 = 1.96
 
 
 def interval_calibration(preds: DataFrame, pred: str = "pred_best", levels: tuple[float, ...] = CALIBRATION_LEVELS) -> DataFrame:
@@ -199,6 +200,26 @@ def per_line_head_to_head(df: DataFrame, pred_a: str = "pred_best", pred_b: str
     return g.withColumn("mae_diff", F.col("mae_a") - F.col("mae_b"))
 
 
+def compare_errors(df: DataFrame, pred_a: str, pred_b: str) -> DataFrame:
+    """MAE of two forecasters per line and overall (line NULL), with the difference (B - A)
+    and its 95 % interval.
+
+    Errors of one line on one day go together, so the interval counts each line's day as
+    one observation; it is NULL where there is only one.  No rows give no rows.
+    """
+    a, b = F.abs(F.col("actual") - F.col(pred_a)), F.abs(F.col("actual") - F.col(pred_b))
+    days = df.groupBy("line", F.to_date("target_time").alias("_day")).agg(F.count("*").alias("_n"), F.sum(a).alias("_a"), F.sum(b).alias("_b"))
+    d, n = F.col("_b") - F.col("_a"), F.sum("_n")
+    mean = F.sum(d) / n
+    # Sum of (d - mean * n_day)^2 over the days
+    spread = F.sum(d * d) - 2 * mean * F.sum(d * F.col("_n")) + mean * mean * F.sum(F.col("_n") * F.col("_n"))
+    g = F.count("*")
+    half = F.when(g > 1, F.lit(NORMAL_95) * F.sqrt(F.greatest(spread, F.lit(0.0)) * g / (g - 1)) / n)
+    columns = [n.alias("n"), (F.sum("_a") / n).alias("mae_a"), (F.sum("_b") / n).alias("mae_b"), mean.alias("mae_diff"), (mean - half).alias("lower"), (mean + half).alias("upper")]
+    overall = days.agg(*columns).filter(F.col("n") > 0).withColumn("line", F.lit(None).cast("string"))
+    return days.groupBy("line").agg(*columns).unionByName(overall)
+
+
 def residual_histogram(df: DataFrame, pred: str = "pred_best", k: int = 50) -> DataFrame:
     """Equal-width residual histogram over [min, max]: k bins, the last closed;
     one bin with NULL density when all residuals are equal."""

@@ -193,6 +193,15 @@ def run_as_of(run_ids: DataFrame, time: Column) -> tuple[DataFrame, Column]:
     return runs, F.array_max(F.filter("_runs", lambda r: r <= latest))
 
 
+def with_actual(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add ``actual``, the delay of the line's latest reading less than ``READING_MINUTES``
+    before ``target_time``; rows without one are left out."""
+    later = panel.select("line", "timestamp", F.col("timestamp").alias("_read"), F.col("delay_minutes").alias("actual"))
+    found = as_of_join(rows, later, ["_read", "actual"], inclusive=True)
+    fresh = minutes_between(F.col("_read"), F.col("target_time")) < READING_MINUTES
+    return found.filter(fresh & F.col("actual").isNotNull()).drop("_read")
+
+
 def verify_requests(valid: DataFrame, panel: DataFrame, preds: DataFrame) -> DataFrame:
     """Forecast past requests as they stood at ``submitted_at`` and compare with what followed.
 
@@ -203,10 +212,7 @@ def verify_requests(valid: DataFrame, panel: DataFrame, preds: DataFrame) -> Dat
     asked = valid.select("request_id", "line", "target_time", F.col("submitted_at").cast("timestamp_ntz").alias("submitted_at"))
     readings = panel.select("line", "timestamp", F.col("delay_minutes").alias("predicted"))
     rows = as_of_join(asked, readings.filter(F.col("predicted").isNotNull()), ["predicted"], time="submitted_at")
-    later = panel.select("line", "timestamp", F.col("timestamp").alias("_read"), F.col("delay_minutes").alias("actual"))
-    rows = as_of_join(rows, later, ["_read", "actual"], inclusive=True)
-    fresh = minutes_between(F.col("_read"), F.col("target_time")) < READING_MINUTES
-    rows = rows.filter(fresh & F.col("actual").isNotNull() & F.col("predicted").isNotNull())
+    rows = with_actual(rows, panel).filter(F.col("predicted").isNotNull())
 
     runs, run_id = run_as_of(preds.select("run_id"), F.col("submitted_at"))
     rows = rows.crossJoin(F.broadcast(runs)).withColumn("run_id", run_id).drop("_runs")

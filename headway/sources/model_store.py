@@ -8,11 +8,13 @@ scores exactly as the training job would.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators.boosting import BoostedTrees
 
@@ -67,3 +69,14 @@ def load_model(spark: SparkSession, path: str) -> StoredModel:
     elif m.kind == "trees":
         m.trees = BoostedTrees.from_dict(_read_json(spark, os.path.join(path, "trees")), spark.read.parquet(os.path.join(path, "lines")))
     return m
+
+
+def promote(spark: SparkSession, models: str, name: str) -> None:
+    """Make ``name`` the model of the folder ``models`` that scoring loads; earlier choices stay on record."""
+    record = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(), name)], "since string, model string")
+    record.write.mode("append").parquet(os.path.join(models, "serving"))
+
+
+def serving_model(spark: SparkSession, models: str) -> str:
+    """The path of the model promoted last."""
+    return os.path.join(models, spark.read.parquet(os.path.join(models, "serving")).agg(F.max_by("model", "since")).first()[0])
