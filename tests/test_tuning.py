@@ -65,3 +65,15 @@ def test_forest_beats_the_mean(spark, matrix, monkeypatch):
     rows = md.tree_predictions(md.tune_forest(matrix, k=2, draws=1).model, matrix).toPandas()
     mean = matrix.filter("split = 'train'").agg(F.avg("target")).first()[0]
     assert (rows["actual"] - rows["prediction"]).abs().mean() < (rows["actual"] - mean).abs().mean()
+
+
+def test_encoded_lines_come_from_a_table(spark):
+    """Two test rows, one of a line that training did not hold (rows made up for the test)."""
+    numbers = {c: 0.0 for c in md.NUMERIC_FEATURES}
+    rows = [(t, line, split) for t, (line, split) in enumerate([("Birch", "train"), ("Amber", "train"), ("Cobalt", "train"), ("Birch", "test"), ("Grove", "test")])]
+    matrix = spark.createDataFrame(rows, "timestamp int, line string, split string").withColumns({c: F.lit(v) for c, v in numbers.items()})
+    encoded, encoding = md.scale_and_encode(matrix)
+    assert "Cobalt" not in encoded.select("features")._jdf.queryExecution().optimizedPlan().toString()
+    assert encoding.lines == ["Amber", "Birch", "Cobalt"]
+    ends = {r.timestamp: r.features[len(numbers):] for r in encoded.collect()}
+    assert ends == {0: [0.0, 1.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [0.0, 0.0, 1.0], 3: [0.0, 1.0, 0.0], 4: [0.0, 0.0, 0.0]}
