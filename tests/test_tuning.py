@@ -77,3 +77,15 @@ def test_encoded_lines_come_from_a_table(spark):
     assert encoding.lines == ["Amber", "Birch", "Cobalt"]
     ends = {r.timestamp: r.features[len(numbers):] for r in encoded.collect()}
     assert ends == {0: [0.0, 1.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [0.0, 0.0, 1.0], 3: [0.0, 1.0, 0.0], 4: [0.0, 0.0, 0.0]}
+
+
+def test_forest_bins_do_not_grow_with_the_lines(spark):
+    """Made-up rows of 200 lines, whose delay depends on the line alone."""
+    numbers = {c: F.lit(0.0) for c in md.NUMERIC_FEATURES}
+    rows = spark.range(4000).selectExpr("timestamp_ntz'2025-03-03 00:00:00' + make_dt_interval(0, 0, int(id)) AS timestamp", "concat('L', id % 200) AS line", "double(id % 200 % 10) AS target")
+    rows = rows.withColumns(numbers)
+    assert md._max_bins(rows) == boosting.UNSEEN_LINE + 2
+    forest = md.fit_forest(rows, 5, 6, md._max_bins(rows))
+    scored = forest.transform(rows.unionByName(rows.limit(1).withColumn("line", F.lit("new")))).filter("prediction is not null")
+    assert scored.count() == 4001
+    assert scored.filter("line <> 'new'").agg(F.avg(F.abs(F.col("target") - F.col("prediction")))).first()[0] < 0.3
