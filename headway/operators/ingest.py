@@ -79,24 +79,35 @@ def normalise_status(df: DataFrame, status_lookup: DataFrame, raw_col: str = "ra
     return j.withColumn("status", status).drop("_lk_raw", "_lk_status")
 
 
-def crowding_value(payload: Column) -> Column:
-    """0..1 crowding from one station payload (see ``station_crowding``)."""
-    m = F.from_json(payload, "map<string,string>")
+def parsed_crowding(payload: Column) -> tuple[Column, Column]:
+    """A station payload as a map of its fields, and with its crowding as a number."""
     # parsed as a number, so that a number in quotes or "NaN" is no value
     number = F.from_json(payload, f"struct<{CROWDING_KEY}: double>", {"allowNonNumericNumbers": "false"})
-    value = number.getField(CROWDING_KEY)
-    has_key = F.map_contains_key(m, F.lit(CROWDING_KEY))
-    scaled = F.round(clip(value / F.lit(100.0), 0.0, 1.0), 3)
-    return F.when(m.isNull() | (F.size(m) == 0), F.lit(None).cast("double")).when(has_key, scaled).otherwise(F.lit(0.0))
+    return F.from_json(payload, "map<string,string>"), number
+
+
+def crowding_of(fields: Column, number: Column) -> Column:
+    """0..1 crowding from a parsed station payload (see ``station_crowding``)."""
+    scaled = F.round(clip(number.getField(CROWDING_KEY) / F.lit(100.0), 0.0, 1.0), 3)
+    has_key = F.map_contains_key(fields, F.lit(CROWDING_KEY))
+    return F.when(fields.isNull() | (F.size(fields) == 0), F.lit(None).cast("double")).when(has_key, scaled).otherwise(F.lit(0.0))
+
+
+def crowding_value(payload: Column) -> Column:
+    """0..1 crowding from one station payload (see ``station_crowding``)."""
+    return crowding_of(*parsed_crowding(payload))
 
 
 def station_crowding(crowding_feed: DataFrame) -> DataFrame:
     """Per distinct reading: ``percentageOfBaseLine / 100`` clipped to 0..1 (3 dp);
     a non-empty object without the key is 0; unusable payloads or values are NULL."""
     r = crowding_feed.dropDuplicates(["reading_id"])
-    return r.select(
+    fields, number = parsed_crowding(F.col("payload"))
+    # Columns of their own, so that a payload is parsed once however often it is looked at.
+    parsed = r.select("*", fields.alias("_fields"), number.alias("_number"))
+    return parsed.select(
         "reading_id", "feed_id", "station_id", "polled_at", snapshot_of(F.col("polled_at")).alias("snapshot_time"),
-        crowding_value(F.col("payload")).alias("crowding"),
+        crowding_of(F.col("_fields"), F.col("_number")).alias("crowding"),
     )
 
 

@@ -22,7 +22,8 @@ def interchange_crowding(panel: DataFrame, crowding_feed: DataFrame, line_statio
     """
     # Three decimals each: whole numbers add up the same in any order.
     total = F.sum(F.col("crowding").cast("decimal(20,3)")).cast("double")
-    values = station_crowding(crowding_feed).filter(F.col("crowding").isNotNull()).groupBy("station_id", "snapshot_time").agg((total / F.count("*")).alias("crowding"))
+    mean = (total / F.nullif(F.count("crowding"), F.lit(0))).alias("crowding")
+    values = station_crowding(crowding_feed).groupBy("station_id", "snapshot_time").agg(mean).filter(F.col("crowding").isNotNull())
     served = stations_of_lines(line_stations)
     shared = served.groupBy("station_id").agg(F.collect_set("line").alias("lines")).filter(F.size("lines") > 1)
     of_lines = values.join(shared, "station_id").select(F.explode("lines").alias("_line"), "snapshot_time", "crowding")

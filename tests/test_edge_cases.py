@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from headway.operators import features, ingest, scoring
+from headway.operators import features, ingest, network, scoring
 from headway.plans.training_jobs import learning_sizes
 
 
@@ -45,3 +45,11 @@ def test_feature_table_reads_its_input_anew(spark, tmp_path):
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
         assert features.feature_table(spark.read.parquet(path), info).count() == n
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_station_payloads_are_parsed_once(spark):
+    feed = spark.range(3).selectExpr("id AS reading_id", "timestamp_ntz'2025-03-03 00:00:00' AS polled_at", "'f' AS feed_id", "'s' AS station_id", "string(id) AS payload")
+    stations = spark.createDataFrame([("Amber", ["s"]), ("Birch", ["s"])], "line string, stations array<string>")
+    panel = spark.sql("SELECT timestamp_ntz'2025-03-03 00:15:00' AS timestamp, 'Amber' AS line")
+    found = network.interchange_crowding(panel, feed, stations)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2  # as fields and as a number
