@@ -148,8 +148,8 @@ def test_copies_of_a_text_keep_its_lines(spark):
 def other_splits(spark, monkeypatch):
     """After the first stored step, files are split differently."""
 
-    def stored_and_resplit(df, name):
-        out = stored(df, name)
+    def stored_and_resplit(df, name, *compression):
+        out = stored(df, name, *compression)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
         return out
 
