@@ -61,7 +61,8 @@ def shadow_test(
     t = Tables(spark, data_dir)
     panel = materialise(_clean(spark, data_dir))
     cadence = feat.infer_cadence(feat.positioned(panel))
-    rows = materialise(with_global_index(sp.model_matrix(feat.feature_table(panel, t.line_info, cadence))))
+    # Ordering rows reads them twice, so the features are stored before it.
+    rows = with_global_index(materialise(sp.model_matrix(feat.feature_table(panel, t.line_info, cadence))))
     names = {
         "pred_current": store_ridge_until(rows, current_until, cadence.periods_per_hour, models),
         "pred_candidate": store_ridge_until(rows, candidate_until, cadence.periods_per_hour, models),
