@@ -20,6 +20,7 @@ from headway.operators import features as feat
 from headway.operators.calendar import with_calendar
 from headway.operators.split import NUMERIC_FEATURES
 from headway.plans.series import past_window, with_positions
+from headway.session import shared_dir
 
 DEFAULT_AS_OF = dt.datetime(2025, 3, 31, 0, 0)
 TEMP_LIMITS = (-30.0, 50.0)
@@ -130,11 +131,26 @@ def as_of_join(requests: DataFrame, states: DataFrame, value_cols: list[str], ti
     return placed.join(earlier, ["line", "_day"], "left").select("_request.*", *[best.getField(c).alias(c) for c in value_cols])
 
 
+def readings_in_reach(readings: DataFrame, requests: DataFrame, rows: int) -> DataFrame:
+    """The readings from which the requests' histories can be told: for each line those since
+    the day that its ``rows``-th last reading before its first request fell on."""
+    first = requests.groupBy("line").agg(F.min("target_time").alias("_first"))
+    day = F.to_date("timestamp")
+    days = readings.join(first, "line").groupBy("line", day.alias("_day")).agg(F.count_if(F.col("timestamp") < F.col("_first")).alias("_n"))
+    later = Window.partitionBy("line").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    needed = days.withColumn("_later", F.coalesce(F.sum("_n").over(later), F.lit(0))).filter(F.col("_later") < rows)
+    return readings.join(needed.groupBy("line").agg(F.min("_day").alias("_since")), "line").filter(day >= F.col("_since")).drop("_since")
+
+
 def history_as_of(valid: DataFrame, panel: DataFrame, cadence: feat.Cadence) -> DataFrame:
     """Per valid request, the line's delay history strictly before its time;
     an empty history gives the fixed defaults."""
-    states = history_states(panel, cadence)
-    j = as_of_join(valid.select("request_id", "line", "target_time"), states, HISTORY_NAMES)
+    asked = valid.select("request_id", "line", "target_time")
+    shared_dir(panel.sparkSession)
+    # Kept, because several steps read them: the panel would be cleaned again for each.
+    readings = panel.filter(F.col("delay_minutes").isNotNull()).select("timestamp", "line", "delay_minutes", "status").checkpoint()
+    states = history_states(readings_in_reach(readings, asked, feat.lookback_rows(cadence)), cadence)
+    j = as_of_join(asked, states, HISTORY_NAMES)
     return j.select("request_id", *[F.coalesce(F.col(c), F.lit(d)).alias(c) for c, d in zip(HISTORY_NAMES, EMPTY_HISTORY)])
 
 

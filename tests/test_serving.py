@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from headway.operators import explain, linear
+from headway.operators import explain, features, linear, scoring
 from headway.plans import panel_jobs, scoring_jobs, training_jobs
 from headway.session import new_output_dir
 from headway.sources import model_store, run_store
@@ -82,3 +83,22 @@ def test_stored_run_is_explained_without_fitting(spark, sf0001, monkeypatch):
         assert got[feature]["ridge_importance"] == pytest.approx(value, abs=1e-8)
     used = {int(f) for t in model_store.load_model(spark, f"{run_dir}/models/run_1/boosted").trees.trees for f in t.feature if f >= 0}
     assert {f for f in got if got[f]["best_importance"] > 0} <= {training_jobs.FULL_FEATURES[i] for i in used}
+
+
+def test_history_is_told_from_the_readings_in_reach(spark):
+    """Lines with many, few and no readings before their first request, and requests amid the readings."""
+    start = dt.datetime(2025, 3, 1)
+    readings = [(start + dt.timedelta(hours=i), line, float(i * 7 % 11), "Good Service" if i % 3 else "Minor Delays") for line, n in (("long", 400), ("short", 5)) for i in range(n)]
+    panel = spark.createDataFrame(readings, "timestamp timestamp_ntz, line string, delay_minutes double, status string")
+    hours = [("long", 300), ("long", 301.5), ("long", 900), ("short", 2), ("short", 2.5), ("short", 80), ("silent", 10)]
+    asked = [(i, line, start + dt.timedelta(hours=h)) for i, (line, h) in enumerate(hours)]
+    requests = spark.createDataFrame(asked, "request_id long, line string, target_time timestamp_ntz")
+    cadence = features.Cadence(60.0, 1.0)
+
+    kept = scoring.readings_in_reach(panel, requests, features.lookback_rows(cadence))
+    assert {r["line"]: r["n"] for r in kept.groupBy("line").agg(F.count("*").alias("n")).collect()} == {"long": 112, "short": 5}  # from midnight, twelve readings before the first request
+
+    whole = scoring.as_of_join(requests, scoring.history_states(panel, cadence), scoring.HISTORY_NAMES)
+    want = {r["request_id"]: tuple(d if r[c] is None else r[c] for c, d in zip(scoring.HISTORY_NAMES, scoring.EMPTY_HISTORY)) for r in whole.collect()}
+    got = {r["request_id"]: tuple(r[c] for c in scoring.HISTORY_NAMES) for r in scoring.history_as_of(requests, panel, cadence).collect()}
+    assert got == want and len(got) == len(asked)
